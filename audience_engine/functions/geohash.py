@@ -54,7 +54,7 @@ def geohash(longitude: Column | str, latitude: Column | str, precision: int = 8)
             src, bit = x, lon_bits - 1 - pos // 2
         else:
             src, bit = y, lat_bits - 1 - pos // 2
-        code = code | F.shiftleft(F.shiftright(src, bit) & F.lit(1), total - 1 - pos)
+        code = code.bitwiseOR(F.shiftleft(F.shiftright(src, bit).bitwiseAND(F.lit(1)), total - 1 - pos))
     digits = F.translate(F.conv(code.cast("string"), 10, 32), _CONV_DIGITS, GEOHASH_ALPHABET)
     text = F.lpad(digits, precision, "0")
     invalid = (lon.isNull() | lat.isNull() | F.isnan(lon) | F.isnan(lat)

@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -61,6 +62,8 @@ def normalize(value):
         if math.isnan(value):
             return "NaN"
         return round(value, 6)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, dict):
         return tuple(sorted((k, normalize(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
