@@ -68,6 +68,7 @@ def format_weighted_tags(tags: Column, decimals: int | None = None) -> Column:
     def render(w: Column) -> Column:
         if decimals is None:
             return w.cast("long").cast("string")
-        return F.format_string(f"%.{decimals}f", F.round(w.cast("decimal(38,18)"), decimals))
+        rounded = F.round(w.cast("decimal(38,18)"), decimals)
+        return rounded.cast(f"decimal(38,{decimals})").cast("string")
 
     return F.array_join(F.transform(tags, lambda t: F.concat(t["tag"], F.lit(":"), render(t["weight"]))), ",")
