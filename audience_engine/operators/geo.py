@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.functions.areas import business_areas
-from audience_engine.functions.geohash import geohash
+from audience_engine.functions.geohash import with_geohash
 from audience_engine.operators.skew import heavy_keys, lookup_join
 
 CELL = "geoHash"
@@ -22,7 +22,7 @@ CELL = "geoHash"
 def assign_geo_cells(records: DataFrame, precision: int = 8, longitude: str = "longitude",
                      latitude: str = "latitude", column: str = CELL) -> DataFrame:
     """Add the geohash cell of each row (NULL for NULL, NaN or out-of-range points)."""
-    return records.withColumn(column, geohash(longitude, latitude, precision))
+    return with_geohash(records, longitude, latitude, column, precision)
 
 
 def extract_business_areas(responses: DataFrame) -> DataFrame:

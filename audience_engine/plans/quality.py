@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions import ids as I
-from audience_engine.functions.geohash import geohash
+from audience_engine.functions.geohash import with_geohash
 from audience_engine.functions.tags import keyword_tags, tag_set
 from audience_engine.operators import quality as Q
 from audience_engine.operators import sketches as S
@@ -55,7 +55,7 @@ def approx_distinct_devices_by_city(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_distinct_cells_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     # Distinct counts ignore repeated deliveries, so the raw rows serve as they are.
-    rows = _log(spark, data_dir).select(*DIMS, geohash("longitude", "latitude").alias("cell"))
+    rows = with_geohash(_log(spark, data_dir).select(*DIMS, "longitude", "latitude"), column="cell")
     return S.approx_distinct(rows, DIMS, "cell", "cells")
 
 

@@ -182,12 +182,21 @@ class KeyedTable:
         return version
 
     def upsert(self, rows: DataFrame) -> int:
-        """New rows replace stored rows with the same key; the others stay."""
+        """New rows replace stored rows with the same key; the others stay.
+
+        ``rows`` must hold at most one row per key.
+        """
         old = self.read()
         if old is None:
             merged = rows
         else:
-            kept = old.join(rows.select(*self.keys), self.keys, "left_anti")
+            # Keys may be NULL (a group of unknown region, say): match them NULL-safely.
+            fresh = rows.select(*[F.col(k).alias(f"__new_{k}") for k in self.keys])
+            cond = None
+            for k in self.keys:
+                term = old[k].eqNullSafe(fresh[f"__new_{k}"])
+                cond = term if cond is None else cond & term
+            kept = old.join(fresh, cond, "left_anti")
             merged = kept.unionByName(rows.select(*old.columns))
         return self.replace(merged)
 
