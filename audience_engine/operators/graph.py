@@ -27,32 +27,43 @@ class ComponentsDidNotConverge(RuntimeError):
     pass
 
 
-def _neighbour_minimum(pairs: DataFrame, heavy_degree: int, max_heavy: int) -> tuple[DataFrame, DataFrame]:
-    """Per vertex ``u`` of (u, v) pairs: least(u, min v), plus its heaviest vertices."""
+def _star_step(pairs: DataFrame, heavy_degree: int, max_heavy: int) -> DataFrame:
+    """Join each (u, v) pair with m(u) = least(u, min v over u's pairs).
+
+    The per-vertex minimum and degree are computed once and cached for the
+    step; vertices of degree ``heavy_degree`` or more (at most ``max_heavy``)
+    join map-side against a broadcast of their minimum.
+    """
     stats = (pairs.groupBy("u")
                   .agg(F.min("v").alias("mv"), F.count(F.lit(1)).alias("deg"))
-                  .select("u", F.least(F.col("u"), F.col("mv")).alias("m"), "deg"))
+                  .select("u", F.least(F.col("u"), F.col("mv")).alias("m"), "deg")
+                  .persist())
     heavy = (stats.where(F.col("deg") >= heavy_degree)
                   .orderBy(F.col("deg").desc(), F.col("u")).limit(max_heavy).select("u"))
-    return stats.select("u", "m"), heavy
+    return lookup_join(pairs, stats.select("u", "m"), "u", "inner", heavy), stats
 
 
 def _large_star(edges: DataFrame, heavy_degree: int, max_heavy: int) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    mins, heavy = _neighbour_minimum(both, heavy_degree, max_heavy)
-    linked = lookup_join(both.where(F.col("v") > F.col("u")), mins, "u", "inner", heavy)
-    return linked.select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+    linked, stats = _star_step(both, heavy_degree, max_heavy)
+    out = (linked.where(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+                 .checkpoint(eager=True))
+    stats.unpersist()
+    return out
 
 
 def _small_star(edges: DataFrame, heavy_degree: int, max_heavy: int) -> DataFrame:
     # Edges arrive as (a, b) with b < a: each vertex's smaller neighbours.
     down = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-    mins, heavy = _neighbour_minimum(down, heavy_degree, max_heavy)
-    linked = lookup_join(down, mins, "u", "inner", heavy)
+    linked, stats = _star_step(down, heavy_degree, max_heavy)
     moved = linked.select(F.col("v").alias("a"), F.col("m").alias("b"))
-    own = mins.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(own).where(F.col("a") != F.col("b")).distinct()
+    own = stats.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    out = (moved.unionByName(own).where(F.col("a") != F.col("b")).distinct()
+                .checkpoint(eager=True))
+    stats.unpersist()
+    return out
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -81,8 +92,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
                     .checkpoint(eager=True))
     for _ in range(max_rounds):
         large = _large_star(current, heavy_degree, max_heavy)
-        small = _small_star(large, heavy_degree, max_heavy).checkpoint(eager=True)
-        current = small
+        current = _small_star(large, heavy_degree, max_heavy)
         if _is_star_forest(current):
             break
     else:

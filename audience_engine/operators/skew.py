@@ -35,17 +35,23 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
                 heavy: DataFrame | None = None) -> DataFrame:
     """Join each fact row to the (at most one) lookup row of its key.
 
-    ``lookup`` must be unique per key.  With ``heavy`` (a bounded key table,
-    e.g. from :func:`heavy_keys`) rows of those keys join map-side against a
-    broadcast of their lookup rows and never enter the shuffle; all other rows
-    take a normal shuffle join, which adaptive execution may still turn into a
-    broadcast when the lookup side proves small.
+    ``lookup`` must be unique per key.  ``heavy`` is a bounded key table,
+    e.g. from :func:`heavy_keys`; its keys (at most ``max_keys`` of them) are
+    resolved once, and rows with those keys join map-side against a
+    broadcast of their lookup rows, never entering the shuffle.  All other
+    rows take a normal shuffle join, which adaptive execution may still turn
+    into a broadcast when the lookup side proves small.  With no heavy key
+    the plan is just that join.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
     if heavy is None:
         return facts.join(lookup, key, how)
-    hot = F.broadcast(heavy.select(key).distinct())
+    keys = heavy.select(key).distinct().collect()
+    if not keys:
+        return facts.join(lookup, key, how)
+    spark = facts.sparkSession
+    hot = F.broadcast(spark.createDataFrame(keys, facts.select(key).schema))
     hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
     hot_part = facts.join(hot, key, "left_semi").join(hot_lookup, key, how)
     cold_part = facts.join(hot, key, "left_anti").join(lookup, key, how)
