@@ -211,8 +211,10 @@ def write_dated_report(df: DataFrame, path: str, run_date: str, date_column: str
 
 
 def read_dated_report(spark: SparkSession, path: str, run_date: str | None = None,
-                      date_column: str = "report_date") -> DataFrame:
-    df = spark.read.parquet(path)
+                      date_column: str = "report_date", schema: StructType | None = None) -> DataFrame:
+    """Read a dated report, optionally one date.  ``schema`` lets an empty report be read."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path)
     if run_date is not None:
         df = df.where(F.col(date_column) == F.lit(run_date).cast("date"))
     return df
