@@ -101,13 +101,16 @@ def check_schema(df: DataFrame, declared: StructType) -> DataFrame:
 def log_records(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record of the ad log: repeated deliveries collapse by ``log_id``.
 
-    Copies of a record are exact, so any copy serves.  Selecting the needed
-    columns first keeps the de-duplicating shuffle narrow.
+    Copies of a record are exact, so a distinct over the selected columns
+    (``log_id`` included) keeps one row per record.  Unlike keeping the first
+    row per ``log_id``, which sorts every row, this is a hash aggregation that
+    also drops copies inside each task before the shuffle; selecting the
+    needed columns first keeps that shuffle narrow.
     """
     if columns is not None:
         wanted = ["log_id"] + [c for c in columns if c != "log_id"]
         log = log.select(*wanted)
-    return log.dropDuplicates(["log_id"])
+    return log.distinct()
 
 
 def conform_table(df: DataFrame, schema: StructType, keys: Sequence[str] = ()) -> DataFrame:
