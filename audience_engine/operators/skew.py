@@ -31,11 +31,24 @@ def heavy_keys(df: DataFrame, key: str, max_keys: int = DEFAULT_MAX_HEAVY_KEYS,
                   .select(key))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan's output, in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the estimated size is under the session's broadcast threshold."""
+    limit = int(str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).rstrip("b"))
+    return limit > 0 and estimated_bytes(df) <= limit
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                 heavy: DataFrame | None = None) -> DataFrame:
     """Join each fact row to the (at most one) lookup row of its key.
 
-    ``lookup`` must be unique per key.  ``heavy`` is a bounded key table,
+    ``lookup`` must be unique per key.  When the optimizer estimates it below
+    the broadcast threshold it is broadcast and nothing else is needed.
+    Otherwise ``heavy`` is a bounded key table,
     e.g. from :func:`heavy_keys`; its keys (at most ``max_keys`` of them) are
     resolved once, and rows with those keys join map-side against a
     broadcast of their lookup rows, never entering the shuffle.  All other
@@ -45,6 +58,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
+    if fits_broadcast(lookup):
+        # Every row joins where it is; skew cannot arise, so no heavy keys are needed.
+        return facts.join(F.broadcast(lookup), key, how)
     if heavy is None:
         return facts.join(lookup, key, how)
     keys = heavy.select(key).distinct().collect()

@@ -88,3 +88,18 @@ def duckdb_rows(data_dir, sql):
     result = con.execute(sql).fetchall()
     con.close()
     return sorted((normalize(tuple(r)) for r in result), key=repr)
+
+
+class no_broadcast:
+    """Within the block, joins may not broadcast by size, so skew paths run."""
+
+    def __init__(self, spark):
+        self.spark = spark
+
+    def __enter__(self):
+        self.old = self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        self.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", self.old)

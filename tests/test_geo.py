@@ -9,7 +9,7 @@ from audience_engine.functions.areas import business_areas
 from audience_engine.functions.geohash import GEOHASH_ALPHABET, geohash
 from audience_engine.plans import geo as P
 from audience_engine.plans import reference_sql
-from tests.conftest import duckdb_rows, rows_of
+from tests.conftest import duckdb_rows, no_broadcast, rows_of
 
 VECTORS = [
     (116.481488, 39.990464, "wx4gd851"),
@@ -130,6 +130,12 @@ def test_heavy_cell_split_keeps_every_row(spark, sf_small):
     from audience_engine.operators import geo as G
     log = spark.read.parquet(f"{sf_small}/adlog.parquet")
     area = spark.read.parquet(f"{sf_small}/area_dict.parquet")
+    from audience_engine.operators.skew import heavy_keys, lookup_join
     plain = G.attach_business_areas(log, area, split_heavy_cells=False).select("log_id", "geoHash", "area")
-    split = G.attach_business_areas(log, area).select("log_id", "geoHash", "area")
-    assert rows_of(plain) == rows_of(split)
+    cells = G.assign_geo_cells(log)
+    lookup = area.select(F.col("geo_hash").alias("geoHash"), "area")
+    with no_broadcast(spark):
+        heavy = heavy_keys(cells, "geoHash", max_keys=5, min_rows=2)
+        assert heavy.count() == 5
+        split = lookup_join(cells, lookup, "geoHash", "left", heavy).select("log_id", "geoHash", "area")
+        assert rows_of(plain) == rows_of(split)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from audience_engine.functions.ids import PLACEHOLDER_IDS
 from audience_engine.operators.graph import connected_components
 from audience_engine.plans import profiles as P
 from audience_engine.plans import reference_sql
 from tests import brute
-from tests.conftest import duckdb_rows, rows_of
+from tests.conftest import duckdb_rows, no_broadcast, rows_of
 
 TAG_QUERIES = ["attribute_tags", "keyword_tags", "area_tags", "collect_ids", "pick_main_id",
                "identity_vertices", "identity_edges", "tag_records"]
@@ -44,7 +45,8 @@ def test_heavy_vertex_path_gives_same_labels(spark):
     edges = [(0, i) for i in range(1, 200)] + [(i, i + 1) for i in range(300, 400)] + [(399, 5)]
     df = spark.createDataFrame(edges, "src long, dst long")
     plain = dict(connected_components(df).collect())
-    split = dict(connected_components(df, heavy_degree=10, max_heavy=3).collect())
+    with no_broadcast(spark):
+        split = dict(connected_components(df, heavy_degree=10, max_heavy=3).collect())
     assert plain == split
     assert set(plain.values()) == {0}
 
@@ -69,6 +71,20 @@ def test_components_match_union_find(spark, odd_dir, truth):
     assert got == label
 
 
+def test_components_with_shuffle_joins_and_heavy_ids(spark, odd_dir, truth):
+    """Placeholder ids are heavy here; the split path must give the same labels."""
+    _, label = truth
+    from audience_engine.operators import identity as ID
+    from audience_engine.functions.ids import ID_COLUMNS
+    from audience_engine.sources.tables import log_records
+    recs = log_records(spark.read.parquet(f"{odd_dir}/adlog.parquet"), ID_COLUMNS)
+    counts = ID.id_set_counts(ID.record_id_sets(recs))
+    vertices = counts.select(F.explode("id_set").alias("id"))
+    with no_broadcast(spark):
+        got = dict(connected_components(ID.star_edges(counts), vertices, heavy_degree=20, max_heavy=5).collect())
+    assert got == label
+
+
 def test_canonical_ids_and_device_map(spark, odd_dir, truth):
     recs, label = truth
     names = brute.names(recs, label)
