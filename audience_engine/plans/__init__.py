@@ -13,7 +13,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The SQL statement stating what job ``name`` returns, if there is one."""
     path = resources.files(__name__).joinpath(f"{name}.sql")
     if not path.is_file():
@@ -21,5 +21,5 @@ def reference_sql(name: str) -> str | None:
     return path.read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from audience_engine.functions.areas import business_areas
 from audience_engine.functions.geohash import GEOHASH_ALPHABET, geohash
 from audience_engine.plans import geo as P
-from audience_engine.plans import reference_sql
+from audience_engine.plans import result_sql
 from tests.conftest import duckdb_rows, no_broadcast, rows_of
 
 VECTORS = [
@@ -94,13 +94,13 @@ GEO_QUERIES = [
 @pytest.mark.parametrize("name", GEO_QUERIES)
 def test_geo_matches_sql(spark, sf_mid, name):
     df = getattr(P, name)(spark, sf_mid)
-    assert rows_of(df) == duckdb_rows(sf_mid, reference_sql(name))
+    assert rows_of(df) == duckdb_rows(sf_mid, result_sql(name))
 
 
 @pytest.mark.parametrize("name", ["attach_business_areas", "refresh_area_dictionary", "failed_lookup_cells"])
 def test_geo_on_odd_rows(spark, odd_dir, name):
     df = getattr(P, name)(spark, odd_dir)
-    assert rows_of(df) == duckdb_rows(odd_dir, reference_sql(name))
+    assert rows_of(df) == duckdb_rows(odd_dir, result_sql(name))
 
 
 def test_refresh_twice_changes_nothing(spark, sf_small):

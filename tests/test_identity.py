@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from audience_engine.functions.ids import PLACEHOLDER_IDS
 from audience_engine.operators.graph import connected_components
 from audience_engine.plans import profiles as P
-from audience_engine.plans import reference_sql
+from audience_engine.plans import result_sql
 from tests import brute
 from tests.conftest import duckdb_rows, no_broadcast, rows_of
 
@@ -21,7 +21,7 @@ TAG_QUERIES = ["attribute_tags", "keyword_tags", "area_tags", "collect_ids", "pi
 @pytest.mark.parametrize("name", TAG_QUERIES)
 def test_tagging_matches_sql(spark, odd_dir, name):
     df = getattr(P, name)(spark, odd_dir)
-    assert rows_of(df) == duckdb_rows(odd_dir, reference_sql(name))
+    assert rows_of(df) == duckdb_rows(odd_dir, result_sql(name))
 
 
 def test_demo_graph(spark):
@@ -117,7 +117,7 @@ def test_component_sizes_and_hot_ids(spark, odd_dir, truth):
 
 
 def _expected_profiles(odd_dir, recs, ignore=()):
-    tags = {row[0]: row[3] for row in duckdb_rows(odd_dir, reference_sql("tag_records"))}
+    tags = {row[0]: row[3] for row in duckdb_rows(odd_dir, result_sql("tag_records"))}
     id_lists = [sorted({v for _, v in brute.record_ids(r, ignore)}) for r in recs]
     label = brute.components([ids for ids in id_lists if ids])
     names = brute.names(recs, label, ignore)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audience_engine.plans import ingest as I
-from audience_engine.plans import reference_sql
+from audience_engine.plans import result_sql
 from audience_engine.plans import reports as P
 from audience_engine.session import work_dir
 from audience_engine.sources.tables import ADLOG_SCHEMA, SchemaMismatch, read_dated_report
@@ -18,7 +18,7 @@ from tests.conftest import duckdb_rows, rows_of
 @pytest.mark.parametrize("name", ["daily_reports", "region_count_report", "ingest_ad_log"])
 def test_job_matches_sql(spark, odd_dir, name):
     df = getattr(P if name != "ingest_ad_log" else I, name)(spark, odd_dir)
-    assert rows_of(df) == duckdb_rows(odd_dir, reference_sql(name))
+    assert rows_of(df) == duckdb_rows(odd_dir, result_sql(name))
 
 
 def test_missing_log_writes_nothing(spark, tmp_path):

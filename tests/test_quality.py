@@ -7,7 +7,7 @@ import bisect
 import pytest
 
 from audience_engine.plans import quality as P
-from audience_engine.plans import reference_sql
+from audience_engine.plans import result_sql
 from tests.conftest import duckdb_rows, rows_of
 
 EXACT = ["device_id_quality_report", "delivery_duplicates_by_day", "late_arrivals_by_day", "top_keyword_tags"]
@@ -16,10 +16,10 @@ EXACT = ["device_id_quality_report", "delivery_duplicates_by_day", "late_arrival
 @pytest.mark.parametrize("name", EXACT)
 def test_quality_matches_sql(spark, odd_dir, name):
     df = getattr(P, name)(spark, odd_dir)
-    assert rows_of(df) == duckdb_rows(odd_dir, reference_sql(name))
+    assert rows_of(df) == duckdb_rows(odd_dir, result_sql(name))
 
 
-MAIN_ID_SQL = reference_sql("pick_main_id")
+MAIN_ID_SQL = result_sql("pick_main_id")
 
 
 def _within(est, exact):
@@ -39,7 +39,7 @@ def test_approx_distinct_devices(spark, sf_mid):
 
 
 def test_approx_distinct_cells(spark, sf_mid):
-    sql = reference_sql("assign_geo_cells")
+    sql = result_sql("assign_geo_cells")
     exact = duckdb_rows(sf_mid, f"""
         WITH g AS ({sql}), r AS (SELECT DISTINCT ON (log_id) log_id, region, city FROM adlog)
         SELECT region, city, count(DISTINCT geoHash) FROM r JOIN g USING (log_id) GROUP BY 1, 2""")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audience_engine.operators import reports as R
-from audience_engine.plans import reference_sql
+from audience_engine.plans import result_sql
 from audience_engine.plans import reports as P
 from tests.conftest import duckdb_rows, rows_of
 
@@ -20,13 +20,13 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_report_matches_sql(spark, sf_mid, name):
     df = getattr(P, name)(spark, sf_mid)
-    assert rows_of(df) == duckdb_rows(sf_mid, reference_sql(name))
+    assert rows_of(df) == duckdb_rows(sf_mid, result_sql(name))
 
 
 @pytest.mark.parametrize("name", ["ads_region_report", "region_counts"])
 def test_report_on_odd_rows(spark, odd_dir, name):
     df = getattr(P, name)(spark, odd_dir)
-    assert rows_of(df) == duckdb_rows(odd_dir, reference_sql(name))
+    assert rows_of(df) == duckdb_rows(odd_dir, result_sql(name))
 
 
 KPI_ROWS = [
