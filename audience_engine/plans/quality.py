@@ -69,3 +69,32 @@ def approx_audience_size_by_tag(spark: SparkSession, data_dir: str) -> DataFrame
     profiles = require_table(spark, data_dir, "profile_history")
     pairs = profiles.select("main_id", F.explode(F.array_distinct(F.col("tags.tag"))).alias("tag"))
     return S.approx_distinct(pairs.where(F.col("tag").isNotNull()), ["tag"], "main_id", "profiles")
+
+
+def keyword_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records carrying each keyword tag per UTC event day, to follow interests over time."""
+    from audience_engine.functions.dates import utc_day
+    recs = log_records(_log(spark, data_dir), ["ts", "keywords"])
+    tags = recs.select(utc_day("ts").alias("day"), F.explode(tag_set(keyword_tags())).alias("tag"))
+    return tags.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("records"))
+
+
+# Tag kinds by prefix: slot type, channel, province, city, gender, age,
+# keyword, and the single-letter business-area prefix last.
+TAG_KIND_PATTERN = "^(AD|CH|PN|CN|GD|AG|KW|A)"
+
+
+def tag_kind_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated profiles holding at least one tag of each kind (e.g. any keyword).
+
+    Per-tag HLL sketches are built once and merged per kind with
+    ``hll_union_agg``: the same stored sketches answer the reach of any set
+    of tags without rescanning profiles.
+    """
+    profiles = require_table(spark, data_dir, "profile_history")
+    pairs = (profiles.select("main_id", F.explode(F.array_distinct(F.col("tags.tag"))).alias("tag"))
+                     .where(F.col("tag").isNotNull()))
+    sketches = S.distinct_sketches(pairs, ["tag"], "main_id")
+    kinds = sketches.withColumn("kind", F.regexp_extract("tag", TAG_KIND_PATTERN, 1)).where(F.col("kind") != "")
+    return (kinds.groupBy("kind")
+                 .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("profiles")))

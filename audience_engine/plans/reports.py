@@ -171,3 +171,16 @@ def region_count_report(spark: SparkSession, data_dir: str, run_date: str | None
     run_date = run_date or latest_event_day(log)
     path = run_region_count_report(spark, log, work_dir(spark, "region_count_report"), run_date)
     return read_dated_report(spark, path, run_date).select("report_date", "region", "city", "count")
+
+
+def daily_active_devices_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices (main ids) per UTC event day, region and city: daily reach.
+
+    Counted exactly in two aggregations: distinct (day, region, city, device)
+    first, each combined inside its task, then a count per group.
+    """
+    from audience_engine.functions.ids import ID_COLUMNS, main_id
+    recs = _records_by_day(spark, data_dir, (*R.REGION_DIMS, *ID_COLUMNS))
+    devices = (recs.select("day", *R.REGION_DIMS, main_id().alias("device"))
+                   .where(F.col("device").isNotNull()).distinct())
+    return devices.groupBy("day", *R.REGION_DIMS).agg(F.count(F.lit(1)).alias("devices"))

@@ -97,3 +97,24 @@ def test_misra_gries_small_capacity_bound(spark):
                                                        capacity=2).collect())
     assert set(got) == {"a", "b", "c"}
     assert all(abs(got[k] - v) <= 0.01 * 120 for k, v in {"a": 50, "b": 50, "c": 30}.items())
+
+
+@pytest.mark.parametrize("name", ["keyword_trend_by_day"])
+def test_trend_matches_sql(spark, odd_dir, name):
+    assert rows_of(getattr(P, name)(spark, odd_dir)) == duckdb_rows(odd_dir, result_sql(name))
+
+
+def test_daily_active_devices_matches_sql(spark, odd_dir):
+    from audience_engine.plans import reports
+    got = reports.daily_active_devices_by_city(spark, odd_dir)
+    assert rows_of(got) == duckdb_rows(odd_dir, result_sql("daily_active_devices_by_city"))
+
+
+def test_tag_kind_reach_within_error(spark, sf_mid):
+    exact = dict(duckdb_rows(sf_mid, """
+        SELECT regexp_extract(t.tag, '^(AD|CH|PN|CN|GD|AG|KW|A)', 1) AS kind, count(DISTINCT main_id)
+        FROM (SELECT main_id, unnest(tags) AS t FROM profile_history) WHERE kind <> '' GROUP BY 1"""))
+    got = dict((r[0], r[1]) for r in P.tag_kind_reach(spark, sf_mid).collect())
+    assert got.keys() == exact.keys()
+    for kind, n in exact.items():
+        assert _within(got[kind], n), (kind, n, got[kind])
