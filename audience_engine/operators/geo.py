@@ -9,6 +9,9 @@ lookup failed and a later refresh should retry the cell.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +72,31 @@ def resolve_cells(cells: DataFrame, responses: DataFrame, keep_failures: bool =
     return joined.select(CELL, area.alias("area"))
 
 
+def call_resolver(points: DataFrame, resolver: Callable[[float, float], str | None],
+                  http_status_ok: int = 200) -> DataFrame:
+    """Run a caller's reverse-geocoder over cells, one call per cell, as a response table.
+
+    ``points`` holds (geoHash, longitude, latitude), one row per cell (see
+    :func:`find_unresolved_cells`).  ``resolver(lon, lat)`` returns the JSON
+    body or ``None`` on failure.  Calls run inside tasks, batch by batch via
+    Arrow; the result should be written once (a task retry repeats its calls)
+    and then treated like stored responses.
+    """
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bodies = [resolver(lon, lat) for lon, lat in zip(batch["longitude"], batch["latitude"])]
+            yield pd.DataFrame({
+                "geo_hash": batch[CELL], "req_lon": batch["longitude"], "req_lat": batch["latitude"],
+                "fetched_at": pd.Timestamp.now(tz="UTC"),
+                "http_status": [http_status_ok if b is not None else 0 for b in bodies],
+                "body": bodies,
+            })
+
+    schema = ("geo_hash string, req_lon double, req_lat double, fetched_at timestamp, "
+              "http_status int, body string")
+    return points.select(CELL, "longitude", "latitude").mapInPandas(call, schema)
+
+
 def log_cells(records: DataFrame, precision: int = 8) -> DataFrame:
     """Distinct non-NULL cells the log visits, with their lookup points."""
     with_cells = assign_geo_cells(records.select("longitude", "latitude"), precision)

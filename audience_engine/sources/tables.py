@@ -113,9 +113,35 @@ def log_records(log: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return log.distinct()
 
 
-def conform_table(df: DataFrame, schema: StructType, keys: Sequence[str] = ()) -> DataFrame:
-    """Give a result its declared columns and types (key checks happen on write)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+class KeyViolation(ValueError):
+    """A stored table would hold a NULL or repeated primary key."""
+
+
+def check_keys(df: DataFrame, keys: Sequence[str]) -> None:
+    """Raise when a key column is NULL or a key repeats.
+
+    One aggregation by key, combined inside each task first; only the count
+    of offending keys reaches the driver.
+    """
+    if not keys:
+        return
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    if df.where(null_key).limit(1).count():
+        raise KeyViolation(f"NULL in key {list(keys)}")
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    if repeated.limit(1).count():
+        raise KeyViolation(f"repeated key {list(keys)}")
+
+
+def conform_table(df: DataFrame, schema: StructType, keys: Sequence[str] = (),
+                  check: bool = True) -> DataFrame:
+    """Give a result its declared columns and types, and check its key."""
+    out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if check:
+        check_keys(out, keys)
+    return out
 
 
 def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -155,10 +181,11 @@ class KeyedTable:
     running plan reads.  One writer at a time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], check: bool = False):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
+        self.check = check
 
     def _version_dir(self, version: int) -> str:
         return os.path.join(self.root, f"v={version:08d}")
@@ -180,6 +207,8 @@ class KeyedTable:
 
     def replace(self, df: DataFrame) -> int:
         """Store ``df`` as the new content of the table; returns its version."""
+        if self.check:
+            check_keys(df, self.keys)
         version = (self.current_version() or 0) + 1
         df.write.mode("errorifexists").parquet(self._version_dir(version))
         return version

@@ -139,3 +139,35 @@ def test_heavy_cell_split_keeps_every_row(spark, sf_small):
         assert heavy.count() == 5
         split = lookup_join(cells, lookup, "geoHash", "left", heavy).select("log_id", "geoHash", "area")
         assert rows_of(plain) == rows_of(split)
+
+
+def test_caller_resolver_one_call_per_cell(spark, sf_small):
+    """A made-up resolver standing in for a geocoder; each cell is asked once."""
+    from audience_engine.operators import geo as G
+    log = spark.read.parquet(f"{sf_small}/adlog.parquet")
+    area = spark.read.parquet(f"{sf_small}/area_dict.parquet")
+    todo = G.find_unresolved_cells(log, area)
+
+    def fake(lon, lat):
+        if lon < 0:
+            return None
+        return '{"regeocode":{"addressComponent":{"businessAreas":[{"name":"near %d"}]}}}' % int(lon)
+
+    responses = G.call_resolver(todo, fake).checkpoint(eager=True)
+    assert responses.count() == todo.count()
+    assert responses.select("geo_hash").distinct().count() == todo.count()
+    resolved = G.resolve_cells(todo, responses)
+    row = resolved.join(todo, "geoHash").where(F.col("longitude") >= 0).first()
+    assert row is None or row["area"] == f"near {int(row['longitude'])}"
+
+
+def test_conform_table_checks_keys(spark):
+    from audience_engine.sources.tables import KeyViolation, conform_table
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    ok = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
+    assert conform_table(ok, schema, ["k"]).schema == schema
+    with pytest.raises(KeyViolation):
+        conform_table(spark.createDataFrame([("a", 1), ("a", 2)], "k string, n int"), schema, ["k"])
+    with pytest.raises(KeyViolation):
+        conform_table(spark.createDataFrame([(None, 1)], "k string, n int"), schema, ["k"])
