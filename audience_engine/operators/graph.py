@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from audience_engine.operators.skew import DEFAULT_MAX_HEAVY_KEYS, lookup_join
+from audience_engine.operators.skew import DEFAULT_MAX_HEAVY_KEYS, estimated_bytes, heavy_keys, lookup_join
 from audience_engine.session import checkpoint_dir
 
 
@@ -75,32 +76,84 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
+def _long_components(edges: DataFrame, max_rounds: int, heavy_degree: int, max_heavy: int) -> DataFrame:
+    """(a, b) star edges, child to root, for (src, dst) edges of integral vertices."""
+    current = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+                    .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+                    .distinct()
+                    .checkpoint(eager=True))
+    for _ in range(max_rounds):
+        large = _large_star(current, heavy_degree, max_heavy)
+        current = _small_star(large, heavy_degree, max_heavy)
+        if _is_star_forest(current):
+            return current
+    raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
+
+
+def vertex_index(edges: DataFrame, vertices: DataFrame | None, src: str, dst: str) -> DataFrame:
+    """(id, vid): every vertex numbered by a long that follows the vertices' order.
+
+    A range-partitioned sort puts each partition's vertices after the previous
+    partition's, and ``monotonically_increasing_id`` numbers rows by partition
+    then position, so the smallest vid is the smallest id.  The numbering is
+    written as a reliable checkpoint, so recomputation can never renumber.
+    """
+    ids = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
+    if vertices is not None:
+        ids = ids.unionByName(vertices.select("id"))
+    return (ids.where(F.col("id").isNotNull()).distinct()
+               .orderBy("id")
+               .withColumn("vid", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+
+
+def _by_vid(df: DataFrame, index: DataFrame, column: str, out: str) -> DataFrame:
+    lookup = index.select(F.col("id").alias(column), F.col("vid").alias(out))
+    return lookup_join(df, lookup, column, "inner", heavy_keys(df, column)).drop(column)
+
+
+# Above this estimated edge-set size, numbering vertices pays for itself.
+INDEX_MIN_BYTES = 256 * 1024 * 1024
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, src: str = "src",
                          dst: str = "dst", max_rounds: int = 60, heavy_degree: int = 100_000,
-                         max_heavy: int = DEFAULT_MAX_HEAVY_KEYS) -> DataFrame:
+                         max_heavy: int = DEFAULT_MAX_HEAVY_KEYS,
+                         index_vertices: bool | None = None) -> DataFrame:
     """Label every vertex with the smallest vertex of its component: (id, component).
 
     ``edges`` are undirected (direction is ignored; self-loops and duplicates
     are fine).  ``vertices`` (column ``id``) adds vertices without edges,
-    which form components of their own.  Vertex values can be of any ordered
-    type; strings compare in binary order.
+    which form components of their own.  Integral vertices are used as they
+    are.  Other ordered types (strings compare in binary order) are, for large
+    graphs, first numbered by :func:`vertex_index`, so every round shuffles
+    and aggregates 8-byte keys with hash aggregation, and labels are
+    translated back at the end.  ``index_vertices=None`` numbers them when
+    the optimizer estimates the edges above ``INDEX_MIN_BYTES``; small graphs
+    skip the extra sort and joins.
     """
     checkpoint_dir(edges.sparkSession)
-    current = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
-                    .select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
-                    .distinct()
-                    .checkpoint(eager=True))
-    for _ in range(max_rounds):
-        large = _large_star(current, heavy_degree, max_heavy)
-        current = _small_star(large, heavy_degree, max_heavy)
-        if _is_star_forest(current):
-            break
-    else:
-        raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
-    labels = current.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-        current.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct()
-    if vertices is None:
-        return labels
-    return (vertices.select("id").distinct()
-                    .join(labels, "id", "left")
-                    .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
+    kind = edges.schema[src].dataType
+    if index_vertices is None:
+        index_vertices = estimated_bytes(edges) > INDEX_MIN_BYTES
+    if isinstance(kind, IntegralType) or not index_vertices:
+        stars = _long_components(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")),
+                                 max_rounds, heavy_degree, max_heavy)
+        labels = stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+            stars.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct()
+        if vertices is None:
+            return labels
+        return (vertices.select("id").distinct()
+                        .join(labels, "id", "left")
+                        .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
+
+    index = vertex_index(edges, vertices, src, dst)
+    pairs = edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).where(
+        F.col("s").isNotNull() & F.col("d").isNotNull() & (F.col("s") != F.col("d")))
+    numbered = _by_vid(_by_vid(pairs, index, "s", "src"), index, "d", "dst")
+    stars = _long_components(numbered, max_rounds, heavy_degree, max_heavy)
+    roots = stars.select(F.col("a").alias("vid"), F.col("b").alias("cvid"))
+    every = (index.join(roots, "vid", "left")
+                  .select("id", F.coalesce(F.col("cvid"), F.col("vid")).alias("cvid")))
+    names = index.select(F.col("vid").alias("cvid"), F.col("id").alias("component"))
+    return lookup_join(every, names, "cvid", "inner", heavy_keys(every, "cvid")).select("id", "component")

@@ -28,8 +28,9 @@ def test_demo_graph(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "b"), ("f", "c"), ("e", "f"), ("e", "d"), ("d", "a"), ("a", "e")]
     df = spark.createDataFrame(edges, "src string, dst string")
     verts = spark.createDataFrame([(v,) for v in "abcdefg"], "id string")
-    got = dict(connected_components(df, verts).collect())
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "f": "a", "g": "g"}
+    want = {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "f": "a", "g": "g"}
+    assert dict(connected_components(df, verts).collect()) == want
+    assert dict(connected_components(df, verts, index_vertices=True).collect()) == want
 
 
 def test_long_chain_and_star(spark):
@@ -85,6 +86,23 @@ def test_components_with_shuffle_joins_and_heavy_ids(spark, odd_dir, truth):
     assert got == label
 
 
+def test_components_on_numbered_vertices(spark, odd_dir, truth):
+    """Large graphs run on long vertex numbers; the labels must not change."""
+    _, label = truth
+    from audience_engine.operators import identity as ID
+    from audience_engine.functions.ids import ID_COLUMNS
+    from audience_engine.sources.tables import log_records
+    recs = log_records(spark.read.parquet(f"{odd_dir}/adlog.parquet"), ID_COLUMNS)
+    counts = ID.id_set_counts(ID.record_id_sets(recs))
+    vertices = counts.select(F.explode("id_set").alias("id"))
+    got = dict(connected_components(ID.star_edges(counts), vertices, index_vertices=True).collect())
+    assert got == label
+    with no_broadcast(spark):
+        got = dict(connected_components(ID.star_edges(counts), vertices, index_vertices=True,
+                                        heavy_degree=20, max_heavy=5).collect())
+    assert got == label
+
+
 def test_canonical_ids_and_device_map(spark, odd_dir, truth):
     recs, label = truth
     names = brute.names(recs, label)
