@@ -9,13 +9,14 @@ Each round is two aggregations and two lookup joins.  The aggregation per
 vertex is combined inside each task before the shuffle, so a vertex linked
 to a third of the graph costs no single task more than its share; the join
 that sends each edge its endpoint's minimum routes the heaviest vertices
-through a broadcast of their (bounded) rows.  Every round's edges are
+through a broadcast of their (bounded) rows.  Every round's final edges are
 written as a reliable checkpoint, so lineage stays short and a lost executor
 only recomputes one round.  The graph is never collected.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -48,9 +49,12 @@ def _large_star(edges: DataFrame, heavy_degree: int, max_heavy: int) -> DataFram
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     linked, stats = _star_step(both, heavy_degree, max_heavy)
+    # Only the next small-star step reads this; it is kept in executor
+    # storage, and the small-star output is the round's checkpoint.
     out = (linked.where(F.col("v") > F.col("u"))
                  .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-                 .checkpoint(eager=True))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+    out.count()
     stats.unpersist()
     return out
 
@@ -85,6 +89,7 @@ def _long_components(edges: DataFrame, max_rounds: int, heavy_degree: int, max_h
     for _ in range(max_rounds):
         large = _large_star(current, heavy_degree, max_heavy)
         current = _small_star(large, heavy_degree, max_heavy)
+        large.unpersist()
         if _is_star_forest(current):
             return current
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
