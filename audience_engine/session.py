@@ -26,6 +26,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                   total_cores: int | None = None) -> dict[str, str]:
+    """Settings sized to the data: partitions of about ``partition_bytes``.
+
+    Scans split files into ``partition_bytes`` pieces, and the first shuffle
+    of a job gets enough partitions for its input at that size (at least two
+    per core), which adaptive execution then merges where stages turn out
+    smaller.  For 100 TB of log and 256 MB partitions that is about 400,000
+    shuffle partitions; each fits comfortably in an executor's memory.
+    """
+    partitions = max(1, -(-input_bytes // partition_bytes))
+    if total_cores:
+        partitions = max(partitions, 2 * total_cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "audience_engine",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
