@@ -27,18 +27,24 @@ RECOMMENDED_CONF = {
 
 
 def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
-                   total_cores: int | None = None) -> dict[str, str]:
-    """Settings sized to the data: partitions of about ``partition_bytes``.
+                   total_cores: int | None = None, shuffle_fraction: float = 0.1,
+                   max_shuffle_partitions: int = 20_000) -> dict[str, str]:
+    """Settings sized to the data.
 
-    Scans split files into ``partition_bytes`` pieces, and the first shuffle
-    of a job gets enough partitions for its input at that size (at least two
-    per core), which adaptive execution then merges where stages turn out
-    smaller.  For 100 TB of log and 256 MB partitions that is about 400,000
-    shuffle partitions; each fits comfortably in an executor's memory.
+    Scans split files into ``partition_bytes`` pieces (100 TB gives about
+    400,000 scan tasks).  Shuffles carry only projected columns after partial
+    aggregation, about ``shuffle_fraction`` of the input, so their partition
+    count is sized to that volume, at least two per core and at most
+    ``max_shuffle_partitions``: every shuffle block is a map task times a
+    reduce partition, and too many reducers flood the shuffle service with
+    tiny fetches.  Adaptive execution merges partitions where a stage turns
+    out smaller and splits skewed ones.
     """
-    partitions = max(1, -(-input_bytes // partition_bytes))
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    partitions = max(1, -(-shuffle_bytes // partition_bytes))
     if total_cores:
         partitions = max(partitions, 2 * total_cores)
+    partitions = min(partitions, max_shuffle_partitions)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
