@@ -184,3 +184,9 @@ def daily_active_devices_by_city(spark: SparkSession, data_dir: str) -> DataFram
     devices = (recs.select("day", *R.REGION_DIMS, main_id().alias("device"))
                    .where(F.col("device").isNotNull()).distinct())
     return devices.groupBy("day", *R.REGION_DIMS).agg(F.count(F.lit(1)).alias("devices"))
+
+
+def channel_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won-auction spend and advertiser cost per UTC event day and channel, floored per record."""
+    recs = _records_by_day(spark, data_dir, ("channelid", *R.KPI_COLUMNS))
+    return R.spend_totals(recs, ("day", "channelid"))

@@ -68,3 +68,7 @@ def test_null_comparisons_do_not_count(spark):
 def test_single_aggregation_shuffle(spark, sf_small):
     plan = P.ads_region_report(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_channel_daily_spend_matches_sql(spark, odd_dir):
+    assert rows_of(P.channel_daily_spend(spark, odd_dir)) == duckdb_rows(odd_dir, result_sql("channel_daily_spend"))
