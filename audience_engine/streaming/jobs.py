@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from audience_engine.functions.dates import utc_day
-from audience_engine.functions.ids import ID_COLUMNS
 from audience_engine.operators import geo as G
 from audience_engine.operators import reports as R
 from audience_engine.operators import tagging as TG
@@ -158,9 +157,9 @@ def read_tagged(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "ID_COLUMNS", "append_new_rows", "kpi_report", "read_tagged", "start_ads_kpi_by_day",
+    "append_new_rows", "kpi_report", "read_tagged", "start_ads_kpi_by_day",
     "start_dictionary_refresh", "start_log_ingest", "start_region_counts", "start_tag_records",
-    "start_unresolved_cells",
+    "start_hourly_requests", "start_unresolved_cells",
 ]
 
 

@@ -192,3 +192,13 @@ def test_profiles_worked_by_hand(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     got = dict(build_profiles(df, None).collect())
     assert got == {"i1": "AP:1,KWx:2,KWy:2", "o1": "AP:1,AQ:1"}
+
+
+def test_tag_prefixes_are_configurable(spark):
+    from audience_engine.functions.tags import attribute_tags, tag_set, token_tags
+    df = spark.createDataFrame([(1, "D1", None, "x, y,,x")], "adspacetype long, channelid string, sex string, kw string")
+    default = df.select(tag_set(attribute_tags({"AD": "adspacetype", "CH": "channelid", "GD": "sex"}),
+                                token_tags("kw", "KW"))).first()[0]
+    assert default == ["AD1", "CHD1", "KW y", "KWx"]
+    custom = df.select(tag_set(attribute_tags({"slot:": "adspacetype"}), token_tags("kw", "kw:"))).first()[0]
+    assert custom == ["kw: y", "kw:x", "slot:1"]
