@@ -27,6 +27,7 @@ from audience_engine.functions import ids as I
 from audience_engine.functions.tags import format_weighted_tags
 from audience_engine.operators import identity as ID
 from audience_engine.operators.graph import connected_components
+from audience_engine.operators.skew import fits_broadcast
 from audience_engine.operators.tagging import record_tags, with_area_column
 from audience_engine.sources.tables import _fs, list_children, path_exists
 from audience_engine.streaming.jobs import _start, _unique_records
@@ -73,10 +74,13 @@ class ProfileState:
 def _remap(df: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace ``component`` by its new component where the batch merged it.
 
-    ``mapping`` has one row per old component the batch touched, so it is
-    bounded by the batch's size and is broadcast.
+    ``mapping`` has one row per old component the batch merged, so it grows
+    with the batch, not the state; it is broadcast when its estimated size
+    allows, and shuffled otherwise.
     """
-    m = F.broadcast(mapping.select(F.col("old").alias("component"), F.col("new")))
+    m = mapping.select(F.col("old").alias("component"), F.col("new"))
+    if fits_broadcast(m):
+        m = F.broadcast(m)
     return (df.join(m, "component", "left")
               .withColumn("component", F.coalesce(F.col("new"), F.col("component"))).drop("new"))
 
