@@ -97,30 +97,38 @@ def _day_window(run_date: str) -> tuple[F.Column, F.Column]:
     return (F.lit(start.isoformat()).cast("timestamp"), F.lit(end.isoformat()).cast("timestamp"))
 
 
-def records_on(log: DataFrame, run_date: str, columns: Sequence[str]) -> DataFrame:
+def records_on(log: DataFrame, run_date: str, columns: Sequence[str], unique: bool = False) -> DataFrame:
     """Records whose event time falls on ``run_date`` (UTC).
 
     The range on ``ts`` reaches the Parquet scan as a pushed filter, so a
-    daily run reads only the row groups of that day.
+    daily run reads only the row groups of that day.  On the keyed log table
+    (partitioned by ``day``, one row per ``log_id``) the day also prunes
+    partitions, and ``unique=True`` skips the de-duplicating shuffle.
     """
     start, end = _day_window(run_date)
     day_rows = log.where((F.col("ts") >= start) & (F.col("ts") < end))
+    if "day" in log.columns:
+        day_rows = day_rows.where(F.col("day") == F.lit(run_date).cast("date"))
+    if unique:
+        return day_rows.select("log_id", *[c for c in columns if c != "log_id"])
     return log_records(day_rows, columns)
 
 
 def run_daily_reports(spark: SparkSession, log: DataFrame | None, out_dir: str, run_date: str,
-                      reports: Sequence[DailyReport] | None = None) -> dict[str, str] | None:
+                      reports: Sequence[DailyReport] | None = None,
+                      unique: bool = False) -> dict[str, str] | None:
     """Compute and store each report for ``run_date`` as that date's partition.
 
     Groups with a NULL key go to ``<report>_rejected``.  Rerunning a date
     replaces only that date.  Returns the stored paths, or ``None`` (and
-    writes nothing) when the log table is missing.
+    writes nothing) when the log table is missing.  Pass the keyed log table
+    with ``unique=True`` to read one partition without de-duplicating.
     """
     if log is None:
         return None
     reports = list(reports or default_daily_reports())
     needed = sorted({*R.REGION_DIMS, *R.KPI_COLUMNS, "channelid", "adspacetype"} & set(log.columns))
-    recs = records_on(log, run_date, needed)
+    recs = records_on(log, run_date, needed, unique)
     paths = {}
     for report in reports:
         result = report.build(recs)

@@ -63,3 +63,26 @@ def test_ingest_in_parts_equals_whole(spark, sf_small):
     assert I.load_log(spark, log, out) == 0
     stored = I.read_log_table(spark, out).select(*ADLOG_SCHEMA.fieldNames())
     assert rows_of(stored) == rows_of(log.dropDuplicates(["log_id"]))
+
+
+def test_daily_reports_over_keyed_log_table(spark, sf_small):
+    log = spark.read.parquet(f"{sf_small}/adlog.parquet")
+    table = work_dir(spark, "keyed-log")
+    I.load_log(spark, log, table)
+    keyed = I.read_log_table(spark, table)
+    plan = P.records_on(keyed, "2026-11-04", ["region"], unique=True)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "Exchange" not in plan
+    raw_out, keyed_out = work_dir(spark, "raw-daily"), work_dir(spark, "keyed-daily")
+    P.run_daily_reports(spark, log, raw_out, "2026-11-04")
+    P.run_daily_reports(spark, keyed, keyed_out, "2026-11-04", unique=True)
+    def stored(out, name):
+        try:
+            return rows_of(read_dated_report(spark, os.path.join(out, name)))
+        except Exception as exc:
+            # A report with no rows for the day leaves only the commit marker.
+            assert "UNABLE_TO_INFER_SCHEMA" in str(exc)
+            return []
+
+    assert stored(raw_out, "report_data_region")
+    for name in ("report_data_region", "report_ads_region"):
+        assert stored(raw_out, name) == stored(keyed_out, name)
