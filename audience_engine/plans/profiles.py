@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from audience_engine.functions import ids as I
 from audience_engine.operators import identity as ID

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from audience_engine.functions.ids import ID_COLUMNS
 from audience_engine.session import work_dir
 from audience_engine.sources.tables import ADLOG_SCHEMA
 from audience_engine.streaming import jobs as J
