@@ -46,3 +46,12 @@ def test_users_can_add_daily_reports(spark, sf_small):
     assert set(paths) == {"report_data_region", "report_ads_region", "report_channel_counts"}
     stored = read_dated_report(spark, os.path.join(out, "report_channel_counts"), "2026-11-05")
     assert stored.where(F.col("channelid").isNull()).count() == 0
+
+
+def test_scale_settings_bound_shuffle_partitions():
+    from audience_engine.session import scale_settings
+    big = scale_settings(100 * 2**40, total_cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == "20000"
+    small = scale_settings(10 * 2**20, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert small["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
