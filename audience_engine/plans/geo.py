@@ -28,24 +28,29 @@ def assign_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business areas of every stored geocoder response: geo_hash, fetched_at, http_status, area ("" on failure)."""
     return G.extract_business_areas(require_table(spark, data_dir, "geo_responses"))
 
 
 def find_unresolved_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log cells the dictionary lacks or holds as failed (NULL), each with its smallest point to look up."""
     return G.find_unresolved_cells(_raw_points(spark, data_dir), require_table(spark, data_dir, "area_dict"))
 
 
 def attach_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's log_id, geohash cell and dictionary area (NULL when the cell is unknown)."""
     attached = G.attach_business_areas(_log(spark, data_dir), require_table(spark, data_dir, "area_dict"))
     return attached.select("log_id", G.CELL, "area")
 
 
 def area_match_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and city: records, records with a cell, records whose cell has areas, and the share."""
     recs = _log(spark, data_dir, ("region", "city", *GEO_COLUMNS))
     return G.area_match_rate(recs, require_table(spark, data_dir, "area_dict"))
 
 
 def failed_lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retry queue: unresolved log cells whose latest geocoder call failed or that were never called."""
     return G.failed_lookup_cells(_raw_points(spark, data_dir), require_table(spark, data_dir, "area_dict"),
                                  require_table(spark, data_dir, "geo_responses"))
 

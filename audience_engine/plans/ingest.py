@@ -15,6 +15,7 @@ DAY = "day"
 
 
 def read_log_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The keyed log table at ``table_dir``, or ``None`` before the first load."""
     if not path_exists(spark, table_dir):
         return None
     return spark.read.parquet(table_dir)

@@ -24,30 +24,37 @@ def _area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record: sorted slot-type, channel, province, city, gender and age tags."""
     return TG.attribute_tags(_records(spark, data_dir, TG.ATTRIBUTE_COLUMNS))
 
 
 def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record: one sorted tag per distinct comma-separated keyword."""
     return TG.keyword_tags(_records(spark, data_dir, ["keywords"]))
 
 
 def area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record: one sorted tag per business area of its geohash cell."""
     return TG.area_tags(_records(spark, data_dir, ["longitude", "latitude"]), _area(spark, data_dir))
 
 
 def collect_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record: its usable (kind, value) device ids in priority order."""
     return TG.collect_ids(_records(spark, data_dir, ID_ONLY))
 
 
 def pick_main_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record: its first usable device id and that id's column."""
     return TG.pick_main_id(_records(spark, data_dir, ID_ONLY))
 
 
 def tag_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record: main id, usable ids and full tag set, the input of identity resolution."""
     return TG.tag_records(_records(spark, data_dir, TAGGING), _area(spark, data_dir))
 
 
 def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct main ids of the log's records."""
     return ID.identity_vertices(_records(spark, data_dir, ID_ONLY))
 
 
@@ -56,6 +63,7 @@ def _set_counts(spark: SparkSession, data_dir: str, ignore=()) -> DataFrame:
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of id values seen on one record (src < dst) with the number of records carrying both."""
     return ID.set_pairs(_set_counts(spark, data_dir))
 
 
@@ -69,10 +77,12 @@ def _identity(spark: SparkSession, data_dir: str, ignore=()) -> PR.IdentityResul
 
 
 def merge_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person and tag: the number of the person's records carrying the tag."""
     return _identity(spark, data_dir).component_tags()
 
 
 def canonical_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person: the id of smallest (column priority, value) that names it, and its column."""
     recs = _records(spark, data_dir, ID_ONLY)
     counts = ID.id_set_counts(ID.record_id_sets(recs)).checkpoint(eager=True)
     labels = ID.id_components(counts).checkpoint(eager=True)
@@ -80,6 +90,7 @@ def canonical_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_to_profile_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device id value with the name of the person it belongs to."""
     recs = _records(spark, data_dir, ID_ONLY)
     counts = ID.id_set_counts(ID.record_id_sets(recs)).checkpoint(eager=True)
     labels = ID.id_components(counts).checkpoint(eager=True)
@@ -87,12 +98,14 @@ def device_to_profile_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person: how many distinct ids and records it joins."""
     counts = _set_counts(spark, data_dir).checkpoint(eager=True)
     labels = ID.id_components(counts).checkpoint(eager=True)
     return ID.component_sizes(counts, labels)
 
 
 def hot_identifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 id values on the most records (ties included) with their partner counts: ignore-list candidates."""
     return ID.hot_identifiers(_set_counts(spark, data_dir).checkpoint(eager=True), 50)
 
 

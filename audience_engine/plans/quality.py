@@ -21,14 +21,17 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_id_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id column: records, NULLs, blanks, distinct usable values and records of the top value."""
     return Q.device_id_quality(log_records(_log(spark, data_dir), I.ID_COLUMNS))
 
 
 def delivery_duplicates_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day: delivered rows, distinct records and repeated deliveries."""
     return Q.delivery_duplicates_by_day(_log(spark, data_dir))
 
 
 def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day: records, those arriving over an hour late, and the longest delay in seconds."""
     return Q.late_arrivals_by_day(log_records(_log(spark, data_dir), ["ts", "recv_ts"]))
 
 
@@ -49,23 +52,27 @@ def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_devices_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and city: estimated distinct devices (main ids), from HLL sketches."""
     recs = log_records(_log(spark, data_dir), (*DIMS, *I.ID_COLUMNS))
     return S.approx_distinct(recs.select(*DIMS, I.main_id().alias("device")), DIMS, "device", "devices")
 
 
 def approx_distinct_cells_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     # Distinct counts ignore repeated deliveries, so the raw rows serve as they are.
+    """Per region and city: estimated distinct geohash cells visited, from HLL sketches."""
     rows = with_geohash(_log(spark, data_dir).select(*DIMS, "longitude", "latitude"), column="cell")
     return S.approx_distinct(rows, DIMS, "cell", "cells")
 
 
 def approx_winprice_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: approximate median, 90th and 99th percentile winning prices of won auctions."""
     recs = log_records(_log(spark, data_dir), ["region", "iswin", "winprice"])
     won = recs.where((F.col("iswin") == 1) & F.col("winprice").isNotNull() & ~F.isnan("winprice"))
     return S.approx_quantiles(won, ["region"], "winprice", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 
 def approx_audience_size_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored tag: estimated number of profiles listing it, from HLL sketches."""
     profiles = require_table(spark, data_dir, "profile_history")
     pairs = profiles.select("main_id", F.explode(F.array_distinct(F.col("tags.tag"))).alias("tag"))
     return S.approx_distinct(pairs.where(F.col("tag").isNotNull()), ["tag"], "main_id", "profiles")

@@ -38,22 +38,27 @@ def region_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and city: original, valid and ad-serving request counts."""
     return R.request_funnel(_records(spark, data_dir, (*R.REGION_DIMS, *R.KPI_COLUMNS)))
 
 
 def bid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and city: billable auctions entered and auctions won."""
     return R.bid_counts(_records(spark, data_dir, (*R.REGION_DIMS, *R.KPI_COLUMNS)))
 
 
 def delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and city: effective impressions and clicks, and the billable ones."""
     return R.delivery_counts(_records(spark, data_dir, (*R.REGION_DIMS, *R.KPI_COLUMNS)))
 
 
 def spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and city: won-auction spend and advertiser cost in thousands, floored per record."""
     return R.spend_totals(_records(spark, data_dir, (*R.REGION_DIMS, *R.KPI_COLUMNS)))
 
 
 def kpi_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and city: auction success rate and billable click share, groups with a zero operand dropped."""
     return R.kpi_rates(_records(spark, data_dir, (*R.REGION_DIMS, *R.KPI_COLUMNS)))
 
 
@@ -63,11 +68,13 @@ def ads_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ads_region_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional KPI report computed per UTC event day."""
     recs = _records_by_day(spark, data_dir, (*R.REGION_DIMS, *R.KPI_COLUMNS))
     return R.ads_region_report(recs, ("day", *R.REGION_DIMS))
 
 
 def ads_report_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI report grouped by channel and ad slot type."""
     dims = ("channelid", "adspacetype")
     return R.ads_region_report(_records(spark, data_dir, (*dims, *R.KPI_COLUMNS)), dims)
 

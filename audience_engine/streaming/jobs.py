@@ -153,6 +153,7 @@ def start_dictionary_refresh(spark: SparkSession, source_dir: str, table: KeyedT
 
 
 def read_tagged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The tagged-record table written by :func:`start_tag_records`."""
     return read_log_table(spark, table_dir).select("log_id", "mainId", "ids", "tags")
 
 

@@ -144,6 +144,7 @@ def profiles_of(state: ProfileState) -> DataFrame:
 def start_profile_refresh(spark: SparkSession, source_dir: str, area_dict: DataFrame | None, state_root: str,
                           checkpoint: str, max_files_per_trigger: int = 1,
                           available_now: bool = True) -> StreamingQuery:
+    """Fold arriving records into the profile state below ``state_root``, one epoch per micro-batch."""
     state = ProfileState(spark, state_root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
