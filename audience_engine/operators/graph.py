@@ -86,6 +86,9 @@ def _long_components(edges: DataFrame, max_rounds: int, heavy_degree: int, max_h
                     .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
                     .distinct()
                     .checkpoint(eager=True))
+    if _is_star_forest(current):
+        # Id sets that never overlap arrive as stars already: nothing to shrink.
+        return current
     for _ in range(max_rounds):
         large = _large_star(current, heavy_degree, max_heavy)
         current = _small_star(large, heavy_degree, max_heavy)

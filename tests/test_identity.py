@@ -202,3 +202,9 @@ def test_tag_prefixes_are_configurable(spark):
     assert default == ["AD1", "CHD1", "KW y", "KWx"]
     custom = df.select(tag_set(attribute_tags({"slot:": "adspacetype"}), token_tags("kw", "kw:"))).first()[0]
     assert custom == ["kw: y", "kw:x", "slot:1"]
+
+
+def test_disjoint_stars_need_no_rounds(spark):
+    edges = [(1, 2), (1, 3), (10, 11), (20, 21), (20, 22), (20, 23)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    assert dict(connected_components(df).collect()) == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 20: 20, 21: 20, 22: 20, 23: 20}
