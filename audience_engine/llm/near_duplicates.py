@@ -54,7 +54,7 @@ def shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def bag_minhash(text: np.ndarray, keys: np.ndarray, counts: np.ndarray, texts: int, size: int) -> np.ndarray:
     """The earliest point of each of ``size`` components for each text (infinite for an empty one)."""
     signature = np.full(texts * size, np.inf)
-    levels = np.frexp(counts.astype(float))[1]
+    levels = 1 + np.frexp(counts - 1.0)[1]
     which = np.repeat(np.arange(len(keys)), levels)
     level = np.arange(len(which)) - np.repeat(np.cumsum(levels) - levels, levels)
     low = np.where(level > 0, 2.0 ** (level - 1), 0.0)
