@@ -10,6 +10,7 @@ before it, that is, if merging both would leave the boundary between them.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterator
@@ -128,7 +129,12 @@ class TrieEncoder:
         new = seen - self.chunks.keys()
         if len(self.chunks) + len(new) > MAX_CHUNKS:
             self.chunks, self.beside, new = {s: (i,) for s, i in self.specials.items()}, {}, seen
-        self.learn(new - self.specials.keys())
+        # What is learnt holds no cycles; to search it for some takes longer than to learn it.
+        gc.disable()
+        try:
+            self.learn(new - self.specials.keys())
+        finally:
+            gc.enable()
         self.chunks.update((s, (i,)) for s, i in self.specials.items())
         known = self.chunks.__getitem__
         return [list(chain.from_iterable(map(known, row))) for row in rows]
