@@ -6,6 +6,7 @@ routes rows whose key is among the heaviest keys through a broadcast hash
 join, performed where the rows already are, and shuffles only the rest.  The
 heavy-key table is a top-k result, so its size is bounded by ``max_keys``
 whatever the data size; the lookup rows for those keys are at most one per key.
+Rows without a key match nothing and never meet in one task.
 """
 
 from __future__ import annotations
@@ -38,10 +39,19 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the estimated size is under the session's broadcast threshold."""
-    limit = int(str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).rstrip("b"))
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return limit > 0 and estimated_bytes(df) <= limit
 
 
+def shuffle_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """The join by shuffle; rows without a key match nothing and are spread over all tasks."""
+    if how == "inner":
+        return facts.join(lookup, key, how)
+    spread = F.when(F.col(key).isNull(), F.spark_partition_id() + 1).otherwise(0)
+    return (facts.withColumn("_spread", spread)
+                 .join(lookup.withColumn("_spread", F.lit(0)), [key, "_spread"], how).drop("_spread"))
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                 heavy: DataFrame | None = None) -> DataFrame:
     """Join each fact row to the (at most one) lookup row of its key.
@@ -62,13 +72,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
         # Every row joins where it is; skew cannot arise, so no heavy keys are needed.
         return facts.join(F.broadcast(lookup), key, how)
     if heavy is None:
-        return facts.join(lookup, key, how)
+        return shuffle_join(facts, lookup, key, how)
     keys = heavy.select(key).distinct().collect()
     if not keys:
-        return facts.join(lookup, key, how)
+        return shuffle_join(facts, lookup, key, how)
     spark = facts.sparkSession
     hot = F.broadcast(spark.createDataFrame(keys, facts.select(key).schema))
     hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
     hot_part = facts.join(hot, key, "left_semi").join(hot_lookup, key, how)
-    cold_part = facts.join(hot, key, "left_anti").join(lookup, key, how)
+    cold_part = shuffle_join(facts.join(hot, key, "left_anti"), lookup, key, how)
     return hot_part.unionByName(cold_part)
