@@ -28,28 +28,29 @@ def marked_words(text: Column) -> Column:
     """
     text = F.regexp_replace(F.translate(text, "@#~", "   "), r"(?<=\p{Ll},? )(?=\p{Lu})", "@")
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}@]+", " ")
-    words = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), r" @?(?=\p{N})", " #")
-    return F.trim(F.regexp_replace(words, rf"(?<=#\p{{N}}{{1,20}}) (?=(?:{'|'.join(UNITS)}) )", " ~"))
+    words = F.concat(F.lit(" "), words, F.lit(" "))
+    numbers = F.regexp_replace(words, r" @?(?=\p{N})", " #")
+    units = F.regexp_replace(numbers, rf"(?<=#\p{{N}}{{1,20}}) (?=(?:{'|'.join(UNITS)}) )", " ~")
+    return F.trim(F.when(F.rlike(text, F.lit(r"\p{N}")), units).otherwise(words))
 
 
 def with_windows(rows: DataFrame, slots: bool = False) -> DataFrame:
     """One row for each run of five template words, ``window``; with ``slots`` also its first word's ``value``."""
     kept = [c for c in rows.columns if c != "text"]
     marked = rows.select(*kept, marked_words(F.coalesce("text", F.lit(""))).alias("marked"))
-    split = marked.select(*kept, F.transform(F.split(F.regexp_replace("marked", "([@#~])[^ ]+", "$1"), " "),
-                                             lambda w: F.xxhash64(w)).alias("words"),
+    template = F.when(F.contains("marked", F.lit("@")) | F.contains("marked", F.lit("#")),
+                      F.regexp_replace("marked", "([@#~])[^ ]+", "$1")).otherwise(F.col("marked"))
+    split = marked.select(*kept, F.transform(F.split(template, " "), lambda w: F.xxhash64(w)).alias("words"),
                           *([F.split("marked", " ").alias("values")] if slots else []))
-
-    def run(at: Column) -> Column:
-        return F.xxhash64(*[F.get("words", at + k) for k in range(WINDOW)])
-
-    starts = F.sequence(F.lit(0), F.size("words") - WINDOW)
-    long = split.where(F.size("words") >= WINDOW)
-    if not slots:
-        return long.select(*kept, F.explode(F.transform(starts, run)).alias("window"))
-    each = F.transform(starts, lambda at: F.struct(run(at).alias("window"), F.get("values", at).alias("value"),
-                                                   F.slice("values", at + 1, WINDOW).alias("run")))
-    return long.select(*kept, F.explode(each).alias("w")).select(*kept, "w.*")
+    count = F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))
+    shifted = [F.slice("words", k + 1, count).alias(f"w{k}") for k in range(WINDOW)]
+    if slots:
+        runs = F.transform("words", lambda _, at: F.slice("values", at + 1, WINDOW))
+        shifted.append(F.slice(runs, 1, count).alias("run"))
+    # An outer generator, as Spark would test others' input first and so work out the words again.
+    rows = split.select(*kept, F.inline_outer(F.arrays_zip(*shifted))).where("w0 IS NOT NULL")
+    window = F.xxhash64(*[f"w{k}" for k in range(WINDOW)]).alias("window")
+    return rows.select(*kept, window, *([F.get("run", F.lit(0)).alias("value"), "run"] if slots else []))
 
 
 def bounded(table: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
