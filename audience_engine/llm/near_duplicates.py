@@ -113,6 +113,22 @@ def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(score)], ["a", "b", "similarity"])
 
 
+def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_pieces(batches):
+        text, keys, counts = shingles(*text_bytes(batch.column("text")))
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), pa.array(keys.view(np.int64)),
+                                          pa.array(counts.astype(np.int64))], ["id", "run", "count"])
+
+
+def shareable(texts: DataFrame) -> DataFrame:
+    """(id, size, common): a text's runs, and how many of them any other of these texts has."""
+    runs = texts.select("id", "text").mapInArrow(list_runs, "id long, run long, count long").distinct()
+    alone = (runs.groupBy("run").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.sum("count").alias("count"))
+                 .where("id = last").groupBy("id").agg(F.sum("count").alias("alone")))
+    sizes = runs.groupBy("id").agg(F.sum("count").alias("size"))
+    return sizes.join(alone, "id", "left").select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Of the pairs (a, b) of text ids, those whose texts are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -143,7 +159,8 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
 
     In each band the text that shares most bands with others leads and is
     compared with all.  What that leaves in another class than its band's
-    leader is then compared with every text of the band outside its class.
+    leader is then compared with every text of the band outside its class, but
+    for pairs that can't be similar by the runs found in one of them only.
     """
     checkpoint_dir(documents.sparkSession)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("id", F.xxhash64("text"))
@@ -164,8 +181,15 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     grouped = grouped.join(mixed, "band").join(leaders.select("band", F.col("top.id").alias("leader")), "band").checkpoint()
     heads = grouped.where("id = leader").select("band", F.col("class").alias("head"))
     strays = grouped.join(heads, "band").where("class != head").select("band", F.col("id").alias("s"), F.col("class").alias("c"))
-    rest = (strays.join(grouped.where("id != leader"), "band").where((F.col("class") != F.col("c")))
-                  .select(F.least("s", "id").alias("a"), F.greatest("s", "id").alias("b")).distinct().checkpoint())
+    asked = grouped.where("id != leader")
+    sizes = shareable(one_each.join(asked.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")).checkpoint()
+    strays = strays.join(sizes.withColumnsRenamed({"id": "s", "size": "size_s", "common": "common_s"}), "s")
+    # Two texts overlap in what both can share at most.
+    most = F.least("common", "common_s")
+    able = most >= threshold * (F.col("size") + F.col("size_s") - most)
+    near = strays.alias("x").join(asked.join(sizes, "id").alias("y"),
+                                  (F.col("x.band") == F.col("y.band")) & (F.col("class") != F.col("c")) & able)
+    rest = near.select(F.least("s", "id").alias("a"), F.greatest("s", "id").alias("b")).distinct().checkpoint()
     if not rest.isEmpty():
         more = similar_pairs(rest, one_each, threshold)
         if not more.isEmpty():
