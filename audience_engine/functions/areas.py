@@ -21,6 +21,9 @@ def business_areas(body: Column | str) -> Column:
     shaped level, and an empty list.
     """
     b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(b, RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
+    # The parser stops after a complete object; as the only item of a list, text that follows it is an error.
+    whole = F.concat(F.lit('{"body":['), b, F.lit('],"end":1}'))
+    parsed = F.from_json(whole, f"body array<struct<{RESPONSE_SCHEMA.replace(' ', ': ', 1)}>>, end int", {"mode": "PERMISSIVE"})
+    parsed = F.when((parsed["end"] == 1) & (F.size(parsed["body"]) == 1), parsed["body"][0])
     names = F.transform(parsed["regeocode"]["addressComponent"]["businessAreas"], lambda a: a["name"])
     return F.coalesce(F.array_join(F.filter(names, lambda n: n.isNotNull()), ","), F.lit(""))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from audience_engine.operators.skew import DEFAULT_MAX_HEAVY_KEYS, estimated_bytes, heavy_keys, lookup_join
+from audience_engine.operators.skew import DEFAULT_MAX_HEAVY_KEYS, heavy_keys, lookup_join
 from audience_engine.session import checkpoint_dir
 
 
@@ -120,30 +120,22 @@ def _by_vid(df: DataFrame, index: DataFrame, column: str, out: str) -> DataFrame
     return lookup_join(df, lookup, column, "inner", heavy_keys(df, column)).drop(column)
 
 
-# Above this estimated edge-set size, numbering vertices pays for itself.
-INDEX_MIN_BYTES = 256 * 1024 * 1024
-
-
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, src: str = "src",
                          dst: str = "dst", max_rounds: int = 60, heavy_degree: int = 100_000,
                          max_heavy: int = DEFAULT_MAX_HEAVY_KEYS,
-                         index_vertices: bool | None = None) -> DataFrame:
+                         index_vertices: bool = True) -> DataFrame:
     """Label every vertex with the smallest vertex of its component: (id, component).
 
     ``edges`` are undirected (direction is ignored; self-loops and duplicates
     are fine).  ``vertices`` (column ``id``) adds vertices without edges,
     which form components of their own.  Integral vertices are used as they
-    are.  Other ordered types (strings compare in binary order) are, for large
-    graphs, first numbered by :func:`vertex_index`, so every round shuffles
-    and aggregates 8-byte keys with hash aggregation, and labels are
-    translated back at the end.  ``index_vertices=None`` numbers them when
-    the optimizer estimates the edges above ``INDEX_MIN_BYTES``; small graphs
-    skip the extra sort and joins.
+    are.  Other ordered types (strings compare in binary order) are first
+    numbered by :func:`vertex_index`, so every round shuffles and aggregates
+    8-byte keys with hash aggregation, and labels are translated back at the
+    end.  ``index_vertices=False`` works on the ids themselves.
     """
     checkpoint_dir(edges.sparkSession)
     kind = edges.schema[src].dataType
-    if index_vertices is None:
-        index_vertices = estimated_bytes(edges) > INDEX_MIN_BYTES
     if isinstance(kind, IntegralType) or not index_vertices:
         stars = _long_components(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")),
                                  max_rounds, heavy_degree, max_heavy)

@@ -3,8 +3,8 @@ WITH run AS (SELECT CAST(CAST(timezone('UTC', max(updated_at)) AS DATE) + 1 AS T
 p AS (SELECT main_id, tags,
         CAST(greatest(floor((epoch_us(d) - epoch_us(timezone('UTC', updated_at))) / 86400000000), 0) AS INTEGER) AS days
       FROM profile_history, run),
-t AS (SELECT main_id, u.tag AS tag, CAST(sum(CAST(u.weight AS DECIMAL(38, 10))) AS DOUBLE) AS w FROM (SELECT main_id, unnest(tags) AS u FROM p) GROUP BY 1, 2)
+t AS (SELECT main_id, u.tag AS tag, sum(coalesce(u.weight, 0)) AS w FROM (SELECT main_id, unnest(tags) AS u FROM p) GROUP BY 1, 2)
 SELECT p.main_id, p.days,
-  coalesce((SELECT list({'tag': tag, 'weight': round(w * pow(0.9, p.days), 10)} ORDER BY tag) FROM t
-            WHERE t.main_id = p.main_id AND round(w * pow(0.9, p.days), 10) >= 0.01), []) AS tags
+  coalesce((SELECT list({'tag': tag, 'weight': w * pow(0.9, p.days)} ORDER BY tag) FROM t
+            WHERE t.main_id = p.main_id AND w * pow(0.9, p.days) >= 0.01), []) AS tags
 FROM p

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from audience_engine.functions.dates import utc_day
 from audience_engine.session import work_dir
 from audience_engine.sources.tables import (
-    ADLOG_SCHEMA, check_schema, path_exists, require_table,
+    ADLOG_SCHEMA, check_files, check_schema, path_exists, require_table,
 )
 
 DAY = "day"
+FILES_PER_DAY = 4
 
 
 def read_log_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -30,6 +31,7 @@ def load_log(spark: SparkSession, delivered: DataFrame, table_dir: str) -> int:
     against stored ids reads only the days present in the delivery.  Rows
     already stored are never rewritten, so reruns add nothing.
     """
+    check_files(spark, delivered.inputFiles(), ADLOG_SCHEMA)
     checked = check_schema(delivered, ADLOG_SCHEMA)
     batch = checked.dropDuplicates(["log_id"]).withColumn(DAY, utc_day("ts")).persist()
     try:
@@ -44,7 +46,9 @@ def load_log(spark: SparkSession, delivered: DataFrame, table_dir: str) -> int:
         fresh = fresh.persist()
         added = fresh.count()
         if added:
-            fresh.write.mode("append").partitionBy(DAY).parquet(table_dir)
+            # A few files for each day, not one from every task.
+            buckets = F.pmod(F.hash("log_id"), F.lit(FILES_PER_DAY))
+            fresh.repartition(DAY, buckets).write.mode("append").partitionBy(DAY).parquet(table_dir)
         fresh.unpersist()
         return added
     finally:
@@ -52,9 +56,8 @@ def load_log(spark: SparkSession, delivered: DataFrame, table_dir: str) -> int:
 
 
 def ingest_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered log into a fresh keyed table (twice, to show reruns add nothing)."""
+    """Load the delivered log into a fresh table keyed by log_id."""
     table_dir = work_dir(spark, "adlog_table")
     delivered = require_table(spark, data_dir, "adlog")
     load_log(spark, delivered, table_dir)
-    load_log(spark, delivered, table_dir)
     return read_log_table(spark, table_dir).select(*ADLOG_SCHEMA.fieldNames())

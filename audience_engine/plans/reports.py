@@ -83,7 +83,7 @@ def ads_report_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailyReport:
-    """A report the daily job computes and stores: name, builder and key."""
+    """A report the daily job computes and stores: name, builder, key, and log columns it reads besides the usual."""
     name: str
     build: Callable[[DataFrame], DataFrame]
     keys: Sequence[str] = R.REGION_DIMS
@@ -121,6 +121,15 @@ def records_on(log: DataFrame, run_date: str, columns: Sequence[str], unique: bo
     return log_records(day_rows, columns)
 
 
+def store_report(result: DataFrame, keys: Sequence[str], path: str, run_date: str) -> None:
+    """Store a report for its date, with groups of NULL keys apart; it is computed once."""
+    result = result.persist()
+    stored, rejected = split_null_keys(result, keys)
+    write_dated_report(stored, path, run_date)
+    write_dated_report(rejected, path + "_rejected", run_date)
+    result.unpersist()
+
+
 def run_daily_reports(spark: SparkSession, log: DataFrame | None, out_dir: str, run_date: str,
                       reports: Sequence[DailyReport] | None = None,
                       unique: bool = False) -> dict[str, str] | None:
@@ -134,16 +143,15 @@ def run_daily_reports(spark: SparkSession, log: DataFrame | None, out_dir: str,
     if log is None:
         return None
     reports = list(reports or default_daily_reports())
-    needed = sorted({*R.REGION_DIMS, *R.KPI_COLUMNS, "channelid", "adspacetype"} & set(log.columns))
-    recs = records_on(log, run_date, needed, unique)
+    needed = sorted({*R.REGION_DIMS, *R.KPI_COLUMNS, "channelid", "adspacetype"} & set(log.columns)
+                    | {c for report in reports for c in report.columns})
+    # All reports share one scan of the day.
+    recs = records_on(log, run_date, needed, unique).persist()
     paths = {}
     for report in reports:
-        result = report.build(recs)
-        stored, rejected = split_null_keys(result, report.keys)
-        path = os.path.join(out_dir, report.name)
-        write_dated_report(stored, path, run_date)
-        write_dated_report(rejected, path + "_rejected", run_date)
-        paths[report.name] = path
+        paths[report.name] = os.path.join(out_dir, report.name)
+        store_report(report.build(recs), report.keys, paths[report.name], run_date)
+    recs.unpersist()
     return paths
 
 
@@ -171,10 +179,8 @@ def run_region_count_report(spark: SparkSession, log: DataFrame | None, out_dir:
     if log is None:
         return None
     recs = log_records(log, R.REGION_DIMS)
-    stored, rejected = split_null_keys(R.region_counts(recs), R.REGION_DIMS)
     path = os.path.join(out_dir, "report_data_region")
-    write_dated_report(stored, path, run_date)
-    write_dated_report(rejected, path + "_rejected", run_date)
+    store_report(R.region_counts(recs), R.REGION_DIMS, path, run_date)
     return path
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +100,22 @@ def check_schema(df: DataFrame, declared: StructType) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+def check_files(spark: SparkSession, files: Sequence[str], declared: StructType) -> None:
+    """Fail when any one file lacks or retypes a declared column.
+
+    A table's own schema comes from one of its files, and Spark fills columns
+    that others lack with NULL.  Footers are read by tasks, several at a time.
+    """
+    def check(file: str) -> None:
+        try:
+            check_schema(spark.read.parquet(file), declared)
+        except SchemaMismatch as error:
+            raise SchemaMismatch(f"{file}: {error}") from None
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, map(unquote, files)))
+
+
 def log_records(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record of the ad log: repeated deliveries collapse by ``log_id``.
 
@@ -209,7 +227,9 @@ class KeyedTable:
         """Store ``df`` as the new content of the table; returns its version."""
         if self.check:
             check_keys(df, self.keys)
-        version = (self.current_version() or 0) + 1
+        # A write that failed leaves its folder; its number isn't used again.
+        taken = [int(n[2:]) for n in list_children(self.spark, self.root) if n.startswith("v=")]
+        version = max(taken, default=0) + 1
         df.write.mode("errorifexists").parquet(self._version_dir(version))
         return version
 
@@ -234,12 +254,8 @@ class KeyedTable:
 
 
 def write_dated_report(df: DataFrame, path: str, run_date: str, date_column: str = "report_date") -> None:
-    """Store one run date's report; a rerun replaces only that date's partition."""
-    (df.withColumn(date_column, F.lit(run_date).cast("date"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(date_column)
-       .parquet(path))
+    """Store one run date's report; a rerun replaces only that date's folder, also by an empty report."""
+    df.write.mode("overwrite").parquet(os.path.join(path, f"{date_column}={run_date}"))
 
 
 def read_dated_report(spark: SparkSession, path: str, run_date: str | None = None,

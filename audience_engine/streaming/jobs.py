@@ -10,9 +10,10 @@ kept: a record that arrives days late still counts.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,11 +25,6 @@ from audience_engine.plans.ingest import load_log, read_log_table
 from audience_engine.sources.tables import KeyedTable, path_exists
 from audience_engine.streaming.source import check_batch_files, log_stream
 
-# Copies of a record share every column, arrival time included, so they
-# arrive next to each other; state for spotting them is kept this long.
-DUPLICATE_HORIZON = "1 hour"
-
-
 def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
            output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
     writer = (stream.writeStream.outputMode(output_mode)
@@ -38,11 +34,6 @@ def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int
     return writer.start()
 
 
-def _unique_records(stream: DataFrame) -> DataFrame:
-    return (stream.withWatermark("recv_ts", DUPLICATE_HORIZON)
-                  .dropDuplicatesWithinWatermark(["log_id"]))
-
-
 # -- ingest -------------------------------------------------------------------
 
 def start_log_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
@@ -63,20 +54,40 @@ def _upsert_handler(table: KeyedTable):
     return handle
 
 
+def _start_by_day(spark: SparkSession, source_dir: str, table: KeyedTable, checkpoint: str, max_files: int,
+                  available_now: bool, measures: list[Column]) -> StreamingQuery:
+    """Keep measures per (day, region, city) current, whatever order records arrive in.
+
+    The log table beside the result holds each record once.  A batch adds its
+    new records there and recomputes the days it touched, so a replayed batch
+    changes nothing and no record is too late.
+    """
+    log_dir = os.path.join(table.root, "_log")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch = check_batch_files(batch).persist()
+        days = [r["day"] for r in batch.select(utc_day("ts").alias("day")).distinct().collect()]
+        if days:
+            load_log(spark, batch, log_dir)
+            touched = read_log_table(spark, log_dir).where(F.col("day").isin(days))
+            table.upsert(touched.groupBy("day", "region", "city").agg(*measures))
+        batch.unpersist()
+
+    return _start(log_stream(spark, source_dir, max_files), checkpoint, handle, available_now=available_now)
+
+
 def start_region_counts(spark: SparkSession, source_dir: str, table: KeyedTable, checkpoint: str,
                         max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Per (day, region, city) record counts, kept current as files arrive."""
-    records = _unique_records(log_stream(spark, source_dir, max_files_per_trigger))
-    counts = records.groupBy(utc_day("ts").alias("day"), "region", "city").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, checkpoint, _upsert_handler(table), "update", available_now)
+    return _start_by_day(spark, source_dir, table, checkpoint, max_files_per_trigger, available_now,
+                         [F.count(F.lit(1)).alias("count")])
 
 
 def start_ads_kpi_by_day(spark: SparkSession, source_dir: str, table: KeyedTable, checkpoint: str,
                          max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """The eleven KPI measures per (day, region, city); rates are applied on read."""
-    records = _unique_records(log_stream(spark, source_dir, max_files_per_trigger))
-    measures = records.groupBy(utc_day("ts").alias("day"), "region", "city").agg(*R.kpi_measures())
-    return _start(measures, checkpoint, _upsert_handler(table), "update", available_now)
+    return _start_by_day(spark, source_dir, table, checkpoint, max_files_per_trigger, available_now,
+                         list(R.kpi_measures()))
 
 
 def kpi_report(measures: DataFrame) -> DataFrame:

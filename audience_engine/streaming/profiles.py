@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from audience_engine.functions import ids as I
+from audience_engine.functions.dates import utc_day
 from audience_engine.functions.tags import format_weighted_tags
 from audience_engine.operators import identity as ID
 from audience_engine.operators.graph import connected_components
 from audience_engine.operators.skew import fits_broadcast
 from audience_engine.operators.tagging import record_tags, with_area_column
 from audience_engine.sources.tables import _fs, list_children, path_exists
-from audience_engine.streaming.jobs import _start, _unique_records
+from audience_engine.streaming.jobs import _start
 from audience_engine.streaming.source import check_batch_files, log_stream
 
 COMMITTED = "_COMMITTED"
@@ -129,6 +130,24 @@ def apply_batch(spark: SparkSession, state: ProfileState, epoch: int, records: D
     state.commit(epoch, new_labels.select("id", "component"), new_names, new_tags)
 
 
+def unseen_records(batch: DataFrame, seen_dir: str, epoch: int) -> DataFrame:
+    """The batch's records that no earlier batch held, each once, however late they are.
+
+    Ids are stored with their batch, so a replayed batch finds the same
+    records.  Copies share their event time; only the batch's days are read.
+    """
+    spark = batch.sparkSession
+    records = batch.dropDuplicates(["log_id"]).withColumn("_day", utc_day("ts"))
+    if path_exists(spark, seen_dir):
+        days = [r["_day"] for r in records.select("_day").distinct().collect()]
+        seen = spark.read.schema("log_id long, epoch long, _day date").parquet(seen_dir)
+        earlier = seen.where((F.col("epoch") < epoch) & F.col("_day").isin(days))
+        records = records.join(earlier.select("_day", "log_id"), ["_day", "log_id"], "left_anti")
+    records = records.checkpoint()
+    records.select("log_id", "_day").write.mode("overwrite").partitionBy("_day").parquet(f"{seen_dir}/epoch={epoch}")
+    return records.drop("_day")
+
+
 def profiles_of(state: ProfileState) -> DataFrame:
     """(mainId, "tag:weight,...") per person from the newest committed state."""
     current = state.current()
@@ -148,7 +167,7 @@ def start_profile_refresh(spark: SparkSession, source_dir: str, area_dict: DataF
     state = ProfileState(spark, state_root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        apply_batch(spark, state, epoch, check_batch_files(batch), area_dict)
+        if not state.has_epoch(epoch):
+            apply_batch(spark, state, epoch, unseen_records(check_batch_files(batch), f"{state_root}/_seen", epoch), area_dict)
 
-    stream = _unique_records(log_stream(spark, source_dir, max_files_per_trigger))
-    return _start(stream, checkpoint, handle, available_now=available_now)
+    return _start(log_stream(spark, source_dir, max_files_per_trigger), checkpoint, handle, available_now=available_now)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.sources.tables import ADLOG_SCHEMA, SchemaMismatch
+from audience_engine.sources.tables import ADLOG_SCHEMA, check_files
 
 FILE_COLUMN = "_source_file"
 
@@ -23,18 +23,11 @@ def log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 
 
 def check_batch_files(batch: DataFrame) -> DataFrame:
-    """Fail the micro-batch before it writes anything if a file lacks or retypes a column.
+    """Fail the micro-batch before it writes anything if any file lacks or retypes a column.
 
-    Reading the files' footers is cheap; the stream stops on the error and
-    restarts from the same batch once the files are fixed.
+    The stream stops on the error and restarts from the same batch once the
+    files are fixed.
     """
-    spark = batch.sparkSession
     files = [r[0] for r in batch.select(FILE_COLUMN).distinct().collect()]
-    if files:
-        actual = {f.name: f.dataType for f in spark.read.parquet(*files).schema.fields}
-        for field in ADLOG_SCHEMA.fields:
-            if field.name not in actual:
-                raise SchemaMismatch(f"delivered files lack column {field.name}")
-            if actual[field.name] != field.dataType:
-                raise SchemaMismatch(f"delivered files hold {field.name} as {actual[field.name].simpleString()}")
+    check_files(batch.sparkSession, files, ADLOG_SCHEMA)
     return batch.drop(FILE_COLUMN)
