@@ -13,11 +13,12 @@ compared by exact multiset overlap, and links form classes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.llm.words import mix, text_bytes, text_pieces, windows, word_hashes
@@ -26,6 +27,8 @@ from audience_engine.session import checkpoint_dir
 
 SHINGLE = 5
 BANDS, ROWS = 36, 6
+# Texts and runs (on average) of one block that a task compares with another, and runs looked at together.
+BLOCK_TEXTS, BLOCK_RUNS, BLOCK_COLUMNS = 2048, 2_000_000, 2048
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,19 +117,73 @@ def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, runs): a text's runs; the first, second, ... of equal runs count as different ones."""
     for batch in text_pieces(batches):
         text, keys, counts = shingles(*text_bytes(batch.column("text")))
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), pa.array(keys.view(np.int64)),
-                                          pa.array(counts.astype(np.int64))], ["id", "run", "count"])
+        which = np.repeat(np.arange(len(keys)), counts)
+        turn = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+        ends = np.searchsorted(text[which], np.arange(batch.num_rows + 1))
+        runs = pa.array(mix(keys[which] + turn.astype(np.uint64) * GOLDEN).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)],
+                                         ["id", "runs"])
+
+
+def block_overlaps(strays: pa.Table, others: pa.Table) -> np.ndarray:
+    """The number of runs that each text of one table shares with each text of the other."""
+    sides = []
+    for side in (strays, others):
+        runs = side.column("runs").combine_chunks()
+        sides.append((np.repeat(np.arange(len(runs)), np.diff(runs.offsets)), runs.flatten().to_numpy()))
+    both = np.intersect1d(*(runs for _, runs in sides))
+    shared = np.zeros((len(strays), len(others)), np.float32)
+    for start in range(0, len(both), BLOCK_COLUMNS):
+        part, marks = both[start:start + BLOCK_COLUMNS], []
+        for (text, runs), side in zip(sides, (strays, others)):
+            place = np.minimum(np.searchsorted(part, runs), len(part) - 1)
+            there = part[place] == runs
+            marks.append(np.zeros((len(side), len(part)), np.float32))
+            marks[-1][text[there], place[there]] = 1
+        shared += marks[0] @ marks[1].T
+    return shared
+
+
+def class_links(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """Finds one link (a, b) for each two classes that a block of texts joins."""
+    def find(block: pa.Table) -> pa.Table:
+        strays, others = (block.filter(pc.equal(block.column("stray"), x)) for x in (True, False))
+        shared = block_overlaps(strays, others)
+        sizes = [pc.list_value_length(side.column("runs")).to_numpy() for side in (strays, others)]
+        classes = [side.column("class").to_numpy() for side in (strays, others)]
+        alike = shared >= threshold * (sizes[0][:, None] + sizes[1] - shared.astype(float))
+        a, b = np.nonzero(alike & (classes[0][:, None] != classes[1]))
+        once = np.unique(np.stack([classes[0][a], classes[1][b]]), axis=1, return_index=True)[1]
+        return pa.table({"a": strays.column("id").take(pa.array(a[once])), "b": others.column("id").take(pa.array(b[once]))})
+    return find
+
+
+def links_between_classes(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join the classes within a band, of (band, id, class, head).
+
+    Every text outside its band's class ``head`` is compared with all texts of
+    the band that have another class.  Blocks of texts meet in one task each,
+    so that no row is made per pair.
+    """
+    needed = members.select("id").distinct().hint("shuffle_hash")
+    runs = texts.join(needed, "id", "left_semi").select("id", "text").mapInArrow(list_runs, "id long, runs array<long>").checkpoint()
+    members = members.join(runs.select("id", F.size("runs").alias("size")), "id")
+    stray = F.col("class") != F.col("head")
 
+    def blocks(size: Column) -> Column:
+        return F.ceil(F.greatest(F.count(size) / BLOCK_TEXTS, F.sum(size) / BLOCK_RUNS)).cast("int")
 
-def shareable(texts: DataFrame) -> DataFrame:
-    """(id, size, common): a text's runs, and how many of them any other of these texts has."""
-    runs = texts.select("id", "text").mapInArrow(list_runs, "id long, run long, count long").distinct()
-    alone = (runs.groupBy("run").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.sum("count").alias("count"))
-                 .where("id = last").groupBy("id").agg(F.sum("count").alias("alone")))
-    sizes = runs.groupBy("id").agg(F.sum("count").alias("size"))
-    return sizes.join(alone, "id", "left").select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+    counts = members.groupBy("band").agg(blocks(F.col("size")).alias("n"), blocks(F.when(stray, F.col("size"))).alias("m"))
+    members = members.join(counts, "band").withColumn("hash", F.xxhash64("id", "band"))
+    every = {n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("n", "m")}
+    others = members.select("band", "id", "class", F.lit(False).alias("stray"), F.pmod("hash", "n").cast("int").alias("y"), every["m"].alias("x"))
+    strays = members.where(stray).select("band", "id", "class", F.lit(True).alias("stray"), every["n"].alias("y"),
+                                         F.pmod("hash", "m").cast("int").alias("x"))
+    return (others.unionByName(strays).join(runs, "id").groupBy("band", "x", "y")
+                  .applyInArrow(class_links(threshold), "a long, b long").distinct().checkpoint())
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -159,8 +216,7 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
 
     In each band the text that shares most bands with others leads and is
     compared with all.  What that leaves in another class than its band's
-    leader is then compared with every text of the band outside its class, but
-    for pairs that can't be similar by the runs found in one of them only.
+    leader is then compared with every text of the band outside its class.
     """
     checkpoint_dir(documents.sparkSession)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("id", F.xxhash64("text"))
@@ -175,25 +231,15 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     classes = connected_components(links, src="a", dst="b").checkpoint()
 
     labels = classes.select("id", "component")
-    grouped = members.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class"))
-    mixed = (grouped.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                    .where("low < high").select("band"))
-    grouped = grouped.join(mixed, "band").join(leaders.select("band", F.col("top.id").alias("leader")), "band").checkpoint()
+    grouped = (members.join(labels, "id", "left").join(leaders.select("band", F.col("top.id").alias("leader")), "band")
+                      .select("band", "id", "leader", F.coalesce("component", "id").alias("class")).checkpoint())
     heads = grouped.where("id = leader").select("band", F.col("class").alias("head"))
-    strays = grouped.join(heads, "band").where("class != head").select("band", F.col("id").alias("s"), F.col("class").alias("c"))
-    asked = grouped.where("id != leader")
-    sizes = shareable(one_each.join(asked.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")).checkpoint()
-    strays = strays.join(sizes.withColumnsRenamed({"id": "s", "size": "size_s", "common": "common_s"}), "s")
-    # Two texts overlap in what both can share at most.
-    most = F.least("common", "common_s")
-    able = most >= threshold * (F.col("size") + F.col("size_s") - most)
-    near = strays.alias("x").join(asked.join(sizes, "id").alias("y"),
-                                  (F.col("x.band") == F.col("y.band")) & (F.col("class") != F.col("c")) & able)
-    rest = near.select(F.least("s", "id").alias("a"), F.greatest("s", "id").alias("b")).distinct().checkpoint()
-    if not rest.isEmpty():
-        more = similar_pairs(rest, one_each, threshold)
-        if not more.isEmpty():
-            classes = connected_components(links.union(more), src="a", dst="b").checkpoint()
+    asked = grouped.where("id != leader").select("band", "id", "class")
+    mixed = (asked.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                  .where("low < high").select("band"))
+    more = links_between_classes(asked.join(mixed, "band").join(heads, "band").checkpoint(), one_each, threshold)
+    if not more.isEmpty():
+        classes = connected_components(links.union(more), src="a", dst="b").checkpoint()
     named = names.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = named.groupBy("component").agg(F.min("name").alias("class_id"))
     return (rows.select("doc_id", F.col("id"))
