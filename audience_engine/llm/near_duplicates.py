@@ -28,7 +28,9 @@ from audience_engine.session import checkpoint_dir
 SHINGLE = 5
 BANDS, ROWS = 36, 6
 # Texts and runs (on average) of one block that a task compares with another, and runs looked at together.
-BLOCK_TEXTS, BLOCK_RUNS, BLOCK_COLUMNS = 2048, 2_000_000, 2048
+BLOCK_TEXTS, BLOCK_RUNS, BLOCK_COLUMNS = 2048, 2_000_000, 1024
+# Text signed at once: the points of its runs take a hundred times as much memory.
+SIGNED_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,7 +95,7 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_pieces(batches):
+    for batch in text_pieces(batches, piece_bytes=SIGNED_BYTES):
         data, starts = text_bytes(batch.column("text"))
         found = bag_minhash(*shingles(data, starts), batch.num_rows, BANDS * ROWS)
         keys = band_keys(found, BANDS, ROWS)
@@ -154,8 +156,12 @@ def class_links(threshold: float) -> Callable[[pa.Table], pa.Table]:
         shared = block_overlaps(strays, others)
         sizes = [pc.list_value_length(side.column("runs")).to_numpy() for side in (strays, others)]
         classes = [side.column("class").to_numpy() for side in (strays, others)]
-        alike = shared >= threshold * (sizes[0][:, None] + sizes[1] - shared.astype(float))
-        a, b = np.nonzero(alike & (classes[0][:, None] != classes[1]))
+        links = []
+        for k in range(0, len(strays), 256):
+            some = shared[k:k + 256].astype(float)
+            alike = some >= threshold * (sizes[0][k:k + 256, None] + sizes[1] - some)
+            links.append(np.argwhere(alike & (classes[0][k:k + 256, None] != classes[1])) + [k, 0])
+        a, b = np.concatenate(links).T
         once = np.unique(np.stack([classes[0][a], classes[1][b]]), axis=1, return_index=True)[1]
         return pa.table({"a": strays.column("id").take(pa.array(a[once])), "b": others.column("id").take(pa.array(b[once]))})
     return find
