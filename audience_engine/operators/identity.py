@@ -134,10 +134,11 @@ def hot_identifiers(set_counts: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` ids on the most records (ties included), with their partner counts."""
     records = (set_counts.select(F.explode("id_set").alias("id"), "records")
                          .groupBy("id").agg(F.sum("records").alias("records")))
-    pairs = set_pairs(set_counts)
-    partners = (pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id")))
-                     .groupBy("id").agg(F.count(F.lit(1)).alias("partners")))
-    top = top_k_with_ties(records, "records", k)
+    top = top_k_with_ties(records, "records", k).checkpoint()
+    # Only sets that hold a top id are paired, and only with that id.
+    partners = (set_counts.select("id_set", F.explode("id_set").alias("id")).join(top.select("id"), "id")
+                          .select("id", F.explode("id_set").alias("partner")).where("id != partner").distinct()
+                          .groupBy("id").agg(F.count(F.lit(1)).alias("partners")))
     return (top.join(partners, "id", "left")
                .select("id", "records", F.coalesce(F.col("partners"), F.lit(0)).cast("long").alias("partners"),
                        "rank"))

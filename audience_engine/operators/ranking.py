@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from audience_engine.session import checkpoint_dir
+
 
 def top_k_with_ties(df: DataFrame, score: str, k: int, rank_column: str = "rank") -> DataFrame:
     """Rows whose ``score`` is among the ``k`` highest, ties at the cut included.
@@ -12,8 +14,11 @@ def top_k_with_ties(df: DataFrame, score: str, k: int, rank_column: str = "rank"
     ``rank`` = 1 + number of rows with a strictly higher score.  The cut is
     found with a bounded top-k (each task keeps at most ``k`` rows), and the
     ranks come from the at most ``k`` distinct scores that survive, so no
-    step gathers an unbounded set in one place.
+    step gathers an unbounded set in one place.  The scores are computed once
+    and kept for both steps.
     """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     cut_row = df.select(score).orderBy(F.col(score).desc()).limit(k).agg(F.min(score).alias("cut")).first()
     if cut_row is None or cut_row["cut"] is None:
         return df.withColumn(rank_column, F.lit(None).cast("int")).limit(0)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HLL_LG_K = 14
+# Exact up to 65,536 distinct values; beyond, an overlap's standard error is 0.4% of sqrt(overlap * union).
+THETA_LG_K = 16
 
 
 def approx_distinct(df: DataFrame, dims: Sequence[str], column: str, name: str,
@@ -32,6 +34,23 @@ def distinct_sketches(df: DataFrame, dims: Sequence[str], column: str, lg_k: int
     return df.groupBy(*dims).agg(F.hll_sketch_agg(F.col(column), lg_k).alias("sketch"))
 
 
+def overlap_sketches(df: DataFrame, item: str, member: str, lg_k: int = THETA_LG_K) -> DataFrame:
+    """(item, sketch): a theta sketch of each item's members, to store and intersect later."""
+    return df.groupBy(F.col(item).alias("item")).agg(F.theta_sketch_agg(member, lg_k).alias("sketch"))
+
+
+def approx_overlap(sketches: DataFrame, sets: DataFrame, column: str, name: str) -> DataFrame:
+    """For each array of items in ``column``: the estimated number of members that all items share.
+
+    Repeated items and their order make no difference.  An item without a
+    sketch has no members, so its sets get 0.
+    """
+    wanted = sets.select(F.array_sort(F.array_distinct(column)).alias(column)).distinct()
+    found = wanted.select(column, F.explode(column).alias("item")).join(sketches, "item", "left")
+    shared = F.theta_sketch_estimate(F.theta_intersection_agg("sketch"))
+    return found.groupBy(column).agg(F.when(F.count("sketch") == F.size(column), shared).otherwise(0).cast("double").alias(name))
+
+
 def approx_quantiles(df: DataFrame, dims: Sequence[str], column: str, probabilities: Sequence[float],
                      names: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Quantiles per group with rank error at most 1/accuracy of the group size."""

@@ -87,8 +87,9 @@ def keyword_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Tag kinds by prefix: slot type, channel, province, city, gender, age,
-# keyword, and the single-letter business-area prefix last.
-TAG_KIND_PATTERN = "^(AD|CH|PN|CN|GD|AG|KW|A)"
+# keyword, and the single-letter business-area prefix last.  Slot types and
+# ages are numbers, so ADorbra is the area Dorbra.
+TAG_KIND_PATTERN = r"^(AD(?=\d)|CH|PN|CN|GD|AG(?=\d|$)|KW|A)"
 
 
 def tag_kind_reach(spark: SparkSession, data_dir: str) -> DataFrame:

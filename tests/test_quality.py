@@ -118,3 +118,9 @@ def test_tag_kind_reach_within_error(spark, sf_mid):
     assert got.keys() == exact.keys()
     for kind, n in exact.items():
         assert _within(got[kind], n), (kind, n, got[kind])
+
+
+def test_tag_kinds_by_hand():
+    import re
+    kinds = {"AD2": "AD", "ADorbra": "A", "AG34": "AG", "AGanmer": "A", "Amarket": "A", "KWads": "KW", "GD1": "GD", "CNx": "CN"}
+    assert {tag: re.match(P.TAG_KIND_PATTERN, tag)[1] for tag in kinds} == kinds
