@@ -157,7 +157,7 @@ def class_links(threshold: float) -> Callable[[pa.Table], pa.Table]:
         sizes = [pc.list_value_length(side.column("runs")).to_numpy() for side in (strays, others)]
         classes = [side.column("class").to_numpy() for side in (strays, others)]
         links = []
-        for k in range(0, len(strays), 256):
+        for k in range(0, max(len(strays), 1), 256):
             some = shared[k:k + 256].astype(float)
             alike = some >= threshold * (sizes[0][k:k + 256, None] + sizes[1] - some)
             links.append(np.argwhere(alike & (classes[0][k:k + 256, None] != classes[1])) + [k, 0])
