@@ -6,33 +6,49 @@ distinct words are visited in sorted order, which is the depth-first order of
 their trie, and the last token of each trie node is found once.
 A token may end a prefix if it can stand beside the last token of what lies
 before it, that is, if merging both would leave the boundary between them.
+
+Texts are first cut before white space that follows a word, where no token
+crosses.  Arrow finds the distinct pieces of a batch and puts their tokens in
+place, so Python sees each piece once.
 """
 
 from __future__ import annotations
 
 import gc
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, compress, count
 from operator import ne
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from audience_engine.llm.words import text_pieces
+from audience_engine.llm.words import SPACE, text_bytes, text_pieces
 
 # How byte-level BPE splits a text before merging; \s as Unicode's White_Space.
 WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Texts are first cut at single spaces between other characters, where no word crosses.
-CUT = re.compile(r"(?<=\S) (?=\S)")
-UNSAFE = re.compile(r"^ | $| \s|\s ").search
+# First bytes of the characters among which Unicode's other white space is.
+SPACE_LEADS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 MAX_CHUNKS = 600_000
 
 
+def cut_pieces(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the pieces of all texts start: at each text, and at white space after anything else.
+
+    A character that may be white space beyond ASCII ends no piece.
+    """
+    cut = SPACE[data]
+    cut[1:] &= ~SPACE[data[:-1]]
+    cut[2:] &= ~SPACE_LEADS[data[:-2]]
+    cut[3:] &= ~SPACE_LEADS[data[:-3]]
+    cut[starts[:-1][starts[:-1] < len(data)]] = True
+    return np.flatnonzero(cut)
+
+
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -49,7 +65,10 @@ class TrieEncoder:
         raw = lambda token: bytes(symbols[c] for c in token)
         self.ids = {raw(t): i for t, i in spec["model"]["vocab"].items() if all(c in symbols for c in t)}
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        if any(set(t) & set(" \t\n\r\v\f") for t in self.specials):
+            raise ValueError("special tokens with white space aren't supported")
         self.bytes = {i: b for b, i in self.ids.items()} | {i: t.encode() for t, i in self.specials.items()}
+        self.table = pa.array([self.bytes.get(i, b"") for i in range(max(self.bytes) + 1)], pa.large_binary())
         self.rank: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -110,37 +129,45 @@ class TrieEncoder:
             found[word] = tuple(tokens[::-1])
         return found
 
-    def learn(self, chunks: set[str]) -> None:
-        split = {c: self.split(c) for c in chunks}
-        ids = self.encode_words(set(chain.from_iterable(split.values()))).__getitem__
-        self.chunks.update((c, tuple(chain.from_iterable(map(ids, words)))) for c, words in split.items())
+    def learn(self, chunks: list[str]) -> None:
+        """Encode pieces of text; special tokens in them stand for themselves."""
+        special = self.special and self.special.search
+        split = {c: [w for k, part in enumerate(self.special.split(c)) for w in ([part] if k % 2 else self.split(part))]
+                 if special and special(c) else self.split(c) for c in chunks}
+        ids = self.encode_words(set(chain.from_iterable(split.values())) - self.specials.keys())
+        ids |= {s: (i,) for s, i in self.specials.items()}
+        self.chunks.update((c, tuple(chain.from_iterable(map(ids.__getitem__, words)))) for c, words in split.items())
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        rows = []
-        for text in texts:
-            parts = self.special.split(text) if self.special and self.special.search(text) else [text]
-            row = []
-            for k, part in enumerate(parts):
-                first, *rest = (CUT.split(part) if UNSAFE(part) else part.split(" "))
-                row += [part] if k % 2 else [first, *map(" ".__add__, rest)]
-            rows.append(row)
-        seen = set().union(*rows)
-        new = seen - self.chunks.keys()
+        data, starts = text_bytes(texts)
+        heads = cut_pieces(data, starts)
+        ends = pa.py_buffer(np.append(heads, len(data)).astype(np.int64))
+        pieces = pa.Array.from_buffers(pa.large_string(), len(heads), [None, ends, pa.py_buffer(data)]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        new = [c for c in distinct if c not in self.chunks]
         if len(self.chunks) + len(new) > MAX_CHUNKS:
-            self.chunks, self.beside, new = {s: (i,) for s, i in self.specials.items()}, {}, seen
+            self.chunks, self.beside, new = {}, {}, distinct
         # What is learnt holds no cycles; to search it for some takes longer than to learn it.
         gc.disable()
         try:
-            self.learn(new - self.specials.keys())
+            self.learn(new)
         finally:
             gc.enable()
-        self.chunks.update((s, (i,)) for s, i in self.specials.items())
-        known = self.chunks.__getitem__
-        return [list(chain.from_iterable(map(known, row))) for row in rows]
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")
+        known = pa.array([self.chunks[c] for c in distinct], pa.large_list(pa.int32()))
+        tokens = known.take(pieces.indices)
+        offsets = tokens.offsets.to_numpy()[np.searchsorted(heads, starts)]
+        return pa.ListArray.from_arrays(pa.array(offsets - offsets[0], pa.int32()), tokens.flatten())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of token ids; bytes that are no UTF-8 become U+FFFD."""
+        _, ends, data = self.table.take(ids.flatten()).buffers()
+        ends = np.frombuffer(ends, np.int64)[ids.offsets.to_numpy()]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data])
+        try:
+            return texts.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -161,10 +188,9 @@ def encode_texts(documents: DataFrame, spec: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value)
         for batch in text_pieces(batches):
-            ids = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
-                 pa.array(map(encoder.decode, ids), pa.string())], ["doc_id", "token_ids", "decoded"])
+            ids = encoder.encode(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, encoder.decode(ids)],
+                                             ["doc_id", "token_ids", "decoded"])
 
     return documents.select("doc_id", "text").mapInArrow(
         encode, "doc_id long, token_ids array<int>, decoded string")
