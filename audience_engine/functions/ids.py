@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import md5, sha1
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.functions.text import not_blank
+from audience_engine.functions.text import is_blank, not_blank
 
 # The device-id columns of the ad log in priority order: each raw id is
 # followed by its md5 and sha1 digests.
@@ -23,9 +24,22 @@ ID_COLUMNS = (
 # mobile systems report to apps.
 PLACEHOLDER_IDS = ("00000000-0000-0000-0000-000000000000", "02:00:00:00:00:00")
 
+# All forms in which a hidden id is sent, in lower case: as it is, as a digest, or as the word null.
+HIDDEN_IDS = ("null", *PLACEHOLDER_IDS, *(make(v.encode()).hexdigest() for v in PLACEHOLDER_IDS for make in (md5, sha1)))
+
 ID_STRUCT = "struct<kind:string,value:string>"
 
 
+def is_hidden(value: Column) -> Column:
+    """True for NULL, blank and hidden ids, in either case."""
+    return is_blank(value) | F.lower(value).isin(*HIDDEN_IDS)
+
+
+def without_hidden_ids(records: DataFrame) -> DataFrame:
+    """The records with NULL in place of every hidden id, so that it links nobody."""
+    return records.withColumns({c: F.when(~is_hidden(F.col(c)), F.col(c)) for c in ID_COLUMNS})
+
+
 def usable_id(column: str, ignore: Sequence[str] = ()) -> Column:
     """The column's value when it is not blank and not ignored, else NULL."""
     c = F.col(column)

@@ -3,16 +3,15 @@
 * distinct counts: Apache DataSketches HLL sketches (``hll_sketch_agg``),
   exact for small sets and about 0.8% relative error at lgK = 14;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* frequent items: a Misra-Gries summary per partition, merged by summing.
+* frequent items: Apache DataSketches frequent-items sketches (``approx_top_k``).
 
 All of them aggregate inside each task first and shuffle only sketches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,60 +58,17 @@ def approx_quantiles(df: DataFrame, dims: Sequence[str], column: str, probabilit
     return out.select(*dims, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(counters: dict, capacity: int) -> None:
-    """Shrink ``counters`` to at most ``capacity`` entries, Misra-Gries style."""
-    while len(counters) > capacity:
-        cut = sorted(counters.values(), reverse=True)[capacity]
-        for key in [k for k, v in counters.items() if v <= cut]:
-            del counters[key]
-        for key in counters:
-            counters[key] -= cut
+def approx_top_items(rows: DataFrame, column: str, min_share: float = 0.0075, tracked: int = 200_000) -> DataFrame:
+    """Items held by at least ``min_share`` of the rows, with estimated row counts, in one pass.
 
-
-def frequent_items(rows: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Mergeable Misra-Gries summary of an array column: (item, count, rows, items).
-
-    Each partition keeps at most ``capacity`` counters; an item's count is
-    under-estimated by at most (items in the partition) / (capacity + 1), so
-    the summed summaries are low by at most M / (capacity + 1), M being all
-    items.  Each partition's row and item totals travel on a NULL item.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        n_rows = 0
-        n_items = 0
-        for batch in batches:
-            n_rows += len(batch)
-            values = batch[column].explode().dropna()
-            n_items += len(values)
-            for item, n in values.value_counts().items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > 4 * capacity:
-                _misra_gries(counters, capacity)
-        _misra_gries(counters, capacity)
-        out = [(k, v, 0, 0) for k, v in counters.items()] + [(None, 0, n_rows, n_items)]
-        yield pd.DataFrame(out, columns=["item", "count", "rows", "items"])
-
-    return rows.select(column).mapInPandas(summarize, "item string, count long, rows long, items long")
-
-
-def approx_top_items(rows: DataFrame, column: str, min_share: float = 0.0075,
-                     max_error_share: float = 0.0005, capacity: int = 10_000) -> DataFrame:
-    """Items held by at least ``min_share`` of the rows, with estimated row counts.
-
-    ``column`` is an array of distinct items per row.  The summary's error
-    bound M/(capacity+1) is checked against ``max_error_share`` of the rows
-    and the pass is repeated with room for more counters until it holds, so
-    every estimate is within that share of the exact count.  At the defaults
-    every item on 1% of rows is kept and none below 0.5% appears.
+    ``column`` is an array of distinct items per row.  A frequent-items sketch
+    that tracks ``tracked`` items is off by less than 3.5 / ``tracked`` of all
+    items: at the default by under 0.05% of the rows while these hold 28 items
+    or fewer on average.
     """
-    while True:
-        summary = frequent_items(rows, column, capacity).checkpoint(eager=True)
-        totals = summary.where(F.col("item").isNull()).agg(F.sum("rows").alias("r"), F.sum("items").alias("m")).first()
-        n_rows, n_items = totals["r"] or 0, totals["m"] or 0
-        if n_items <= max_error_share * n_rows * (capacity + 1):
-            break
-        capacity = int(n_items / (max_error_share * n_rows)) + 1
-    merged = summary.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
-    return (merged.where(F.col("count") >= F.lit(min_share * n_rows))
-                  .select(F.col("item").alias(column), F.col("count").cast("double").alias("est_records")))
+    each = rows.select(F.posexplode_outer(column).alias("at", "item"))
+    top = F.expr(f"approx_top_k(item, 10000, {tracked}) FILTER (WHERE item IS NOT NULL)")
+    found = each.agg(F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("rows"), top.alias("top"))
+    return (found.select("rows", F.inline("top"))
+                 .where(F.col("count") >= F.lit(min_share) * F.col("rows"))
+                 .select(F.col("item").alias(column), F.col("count").cast("double").alias("est_records")))

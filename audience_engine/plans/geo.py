@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from audience_engine.operators import geo as G
 from audience_engine.session import work_dir
-from audience_engine.sources.tables import KeyedTable, log_records, require_table
+from audience_engine.sources.tables import KeyedTable, log_records, read_table, require_table
 
 GEO_COLUMNS = ("longitude", "latitude")
 
@@ -97,6 +97,33 @@ def refresh_area_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def update_dictionary(spark: SparkSession, table: KeyedTable, log: DataFrame | None, responses: DataFrame) -> None:
+    """Build the dictionary in full when ``table`` holds none, else resolve only missing and failed cells."""
+    if log is None:
+        return
+    points = log.select(*GEO_COLUMNS)
+    if table.current_version() is None:
+        table.replace(G.build_area_dictionary(points, responses))
+    else:
+        run_refresh(spark, table, points, responses)
+
+
+def update_area_dictionary(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The whole dictionary after one run of the job that both builds and refreshes it.
+
+    ``table_path`` names the dictionary table, which a later run finds and
+    updates; without one the run gets a table of its own.  A new table starts
+    from the given area_dict where there is one.
+    """
+    table = KeyedTable(spark, table_path or work_dir(spark, "area_dictionary"), [G.CELL])
+    given = read_table(spark, data_dir, "area_dict")
+    if table.current_version() is None and given is not None:
+        table.replace(given.select(F.col("geo_hash").alias(G.CELL), "area"))
+    update_dictionary(spark, table, read_table(spark, data_dir, "adlog"), require_table(spark, data_dir, "geo_responses"))
+    stored = table.read()
+    return spark.createDataFrame([], f"{G.CELL} string, area string") if stored is None else stored
+
+
 def upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert freshly resolved rows for every log cell into the stored dictionary."""
     table = stored_dictionary(spark, data_dir, "area_dictionary")

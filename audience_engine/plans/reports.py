@@ -14,7 +14,8 @@ from audience_engine.functions.dates import utc_day
 from audience_engine.operators import reports as R
 from audience_engine.session import work_dir
 from audience_engine.sources.tables import (
-    log_records, read_dated_report, read_table, require_table, split_null_keys, write_dated_report,
+    check_keys, check_schema, log_records, read_dated_report, read_table, require_table, schema_from_ddl,
+    split_null_keys, write_dated_report,
 )
 
 
@@ -83,17 +84,23 @@ def ads_report_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailyReport:
-    """A report the daily job computes and stores: name, builder, key, and log columns it reads besides the usual."""
+    """A report the daily job computes and stores.
+
+    ``columns`` are log columns it reads besides the usual.  A declared
+    ``schema`` ("name type, ...") is checked before anything is stored, with
+    the key: never NULL, never repeated.
+    """
     name: str
     build: Callable[[DataFrame], DataFrame]
     keys: Sequence[str] = R.REGION_DIMS
     columns: Sequence[str] = field(default_factory=tuple)
+    schema: str | None = None
 
 
 def default_daily_reports() -> list[DailyReport]:
     """The count report and the KPI report; callers may append their own."""
     return [
-        DailyReport("report_data_region", R.region_counts),
+        DailyReport("report_data_region", R.region_counts, schema="region string, city string, count bigint"),
         DailyReport("report_ads_region", R.ads_region_report),
     ]
 
@@ -121,10 +128,14 @@ def records_on(log: DataFrame, run_date: str, columns: Sequence[str], unique: bo
     return log_records(day_rows, columns)
 
 
-def store_report(result: DataFrame, keys: Sequence[str], path: str, run_date: str) -> None:
+def store_report(result: DataFrame, keys: Sequence[str], path: str, run_date: str, schema: str | None = None) -> None:
     """Store a report for its date, with groups of NULL keys apart; it is computed once."""
+    if schema is not None:
+        result = check_schema(result, schema_from_ddl(schema))
     result = result.persist()
     stored, rejected = split_null_keys(result, keys)
+    if schema is not None:
+        check_keys(stored, keys)
     write_dated_report(stored, path, run_date)
     write_dated_report(rejected, path + "_rejected", run_date)
     result.unpersist()
@@ -150,7 +161,7 @@ def run_daily_reports(spark: SparkSession, log: DataFrame | None, out_dir: str,
     paths = {}
     for report in reports:
         paths[report.name] = os.path.join(out_dir, report.name)
-        store_report(report.build(recs), report.keys, paths[report.name], run_date)
+        store_report(report.build(recs), report.keys, paths[report.name], run_date, report.schema)
     recs.unpersist()
     return paths
 

@@ -89,12 +89,11 @@ def test_approx_top_keywords_bounds(spark, sf_mid):
         assert abs(est - exact[tag]) <= 0.001 * n
 
 
-def test_misra_gries_small_capacity_bound(spark):
+def test_top_items_of_few_rows(spark):
     from audience_engine.operators.sketches import approx_top_items
     rows = [(["a", "b"],)] * 50 + [(["c"],)] * 30 + [([f"x{i}"],) for i in range(40)]
     df = spark.createDataFrame(rows, "tags array<string>").repartition(3)
-    got = dict((r[0], r[1]) for r in approx_top_items(df, "tags", min_share=0.2, max_error_share=0.01,
-                                                       capacity=2).collect())
+    got = dict((r[0], r[1]) for r in approx_top_items(df, "tags", min_share=0.2).collect())
     assert set(got) == {"a", "b", "c"}
     assert all(abs(got[k] - v) <= 0.01 * 120 for k, v in {"a": 50, "b": 50, "c": 30}.items())
 
