@@ -66,7 +66,7 @@ def area_interests(records: DataFrame, area_dict: DataFrame) -> DataFrame:
     among all persons.
     """
     persons = id_persons(records)
-    rows = assign_geo_cells(records).select(F.get(ID.id_set(), F.lit(0)).alias("rep"), CELL, "keywords").where("rep IS NOT NULL")
+    rows = assign_geo_cells(records).select(F.get(ID.id_set(), F.lit(0)).alias("rep"), CELL, "keywords").where("rep IS NOT NULL").checkpoint()
 
     def of_person(column: str) -> DataFrame:
         seen = rows.select("rep", column).where(F.col(column).isNotNull()).distinct()
