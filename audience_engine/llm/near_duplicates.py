@@ -217,8 +217,9 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
 
     Two texts are linked if the weighted Jaccard similarity of their five-word
     runs reaches ``threshold``; classes are the connected groups, named by
-    their smallest doc_id.  Equal texts are always in one class, also texts
-    without words (null counts as empty).  Rows repeat as they come.
+    their smallest doc_id that no other class has, or by a text hash if there
+    is none.  Equal texts are always in one class, also texts without words
+    (null counts as empty).  Rows repeat as they come.
 
     In each band the text that shares most bands with others leads and is
     compared with all.  What that leaves in another class than its band's
@@ -246,21 +247,22 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     more = links_between_classes(asked.join(mixed, "band").join(heads, "band").checkpoint(), one_each, threshold)
     if not more.isEmpty():
         classes = connected_components(links.union(more), src="a", dst="b").checkpoint()
-    named = names.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    least = named.groupBy("component").agg(F.min("name").alias("class_id"))
-    return (rows.select("doc_id", F.col("id"))
-                .join(named.join(least, "component").select("id", "class_id"), "id")
-                .select("doc_id", F.col("id").alias("text_hash"), "class_id"))
+    found = (rows.select("doc_id", "id").join(classes.select("id", "component"), "id", "left")
+                 .withColumn("component", F.coalesce("component", "id")).checkpoint())
+    own = (found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("component").alias("component"), F.max("component").alias("high"))
+                .where("component = high").groupBy("component").agg(F.min("doc_id").alias("name")))
+    return found.join(own, "component", "left").select(
+        "doc_id", F.col("id").alias("text_hash"), F.coalesce("name", "component").alias("class_id"))
 
 
 def drop_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One document of each class of near-duplicates: that with the smallest doc_id."""
-    classes = duplicate_classes(documents, threshold)
-    first = (classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id", "class_id")
-                    .agg(F.min("text_hash").alias("hash"), F.count(F.lit(1)).alias("rows")).checkpoint())
-    same = (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("hash")) & documents["doc_id"].eqNullSafe(F.col("id"))
-    once, often = (documents.join(first.where(c).select(F.col("doc_id").alias("id"), "hash"), same, "left_semi")
-                   for c in ("rows = 1", "rows > 1"))
+    """One document of each class of near-duplicates: that with the smallest doc_id, if any has one."""
+    classes = duplicate_classes(documents, threshold).groupBy("class_id", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    first = (classes.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "rows")).alias("first"))
+                    .select(F.col("first.doc_id").alias("__id"), F.col("first.text_hash").alias("__hash"), "first.rows").checkpoint())
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    same = (text_hash == F.col("__hash")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+    once, often = (documents.join(first.where(c).drop("rows"), same, "left_semi") for c in ("rows = 1", "rows > 1"))
     if first.where("rows > 1").isEmpty():
         return once
-    return once.unionByName(often.dropDuplicates(["doc_id"]))
+    return once.unionByName(often.withColumn("__hash", text_hash).dropDuplicates(["__hash"]).drop("__hash"))
