@@ -51,11 +51,14 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned: str =
     ``messages`` has tree_id, message_id (unique in its tree), parent_id, role,
     text and score.  A message without a parent, or with one that is missing or
     not older (of a smaller id), starts a tree of its own.  Branches rank by
-    mean score, then by the longer path, then by the smaller leaf.  Null texts,
-    roles and scores count as empty and 0.  ``loss_spans`` are the code points
+    mean score, then by the longer path, then by the smaller leaf.  Messages with
+    a null tree_id form a tree like others.  Null texts, roles and scores count
+    as empty and 0.  ``loss_spans`` are the code points
     [start, end) of the texts with the role ``learned``.
     """
     checkpoint_dir(messages.sparkSession)
+    # Joins never match null, but they do match structs that hold it.
+    messages = messages.withColumn("tree_id", F.struct(F.col("tree_id").alias("id")))
     keys = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")).checkpoint()
     paths = reply_paths(keys)
     ranked = (paths.join(keys.drop("parent_id"), ["tree_id", "message_id"]).groupBy("tree_id", "leaf")
@@ -72,7 +75,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned: str =
     span = F.when(F.col("role") == learned, F.struct(start.alias("start"), (start + F.length("text")).alias("end")))
     parts = F.sort_array(F.collect_list(F.struct((-F.col("up")).alias("at"), "turn", "span")))
     return (turns.withColumn("span", span).groupBy("tree_id", "leaf").agg(parts.alias("parts"))
-                 .select("tree_id", "leaf", F.size("parts").alias("n_turns"), F.array_join("parts.turn", "").alias("formatted"),
+                 .select(F.col("tree_id.id").alias("tree_id"), "leaf", F.size("parts").alias("n_turns"), F.array_join("parts.turn", "").alias("formatted"),
                          F.filter("parts.span", lambda s: s.isNotNull()).alias("loss_spans")))
 
 
