@@ -1,9 +1,11 @@
 """URL filter: host rules first, then path templates judged by their labelled pages.
 
 Below each host, path segments that vary (numbers, or one of many rare values)
-become wildcards.  A template whose share of blocked pages doesn't differ from
-its host's is merged with it.  Shares are smoothed from the whole collection
-down to the template, so a few pages decide little.
+become wildcards.  A template whose labelled pages don't differ from its host's
+in their share of blocked ones is merged with it.  A template without labelled
+pages says nothing about that, and is judged by the same template on other
+hosts.  Shares are smoothed from the whole collection down to the template, so a
+few pages decide little.
 """
 
 from __future__ import annotations
@@ -68,7 +70,8 @@ def template_verdicts(paths: DataFrame) -> DataFrame:
     tree = tree.withColumn("like", share("like", share("all", F.lit(0.5)))).withColumn("whole", share("host", F.col("like")))
     noise = 2 * F.sqrt(F.col("whole") * (1 - F.col("whole")) / F.greatest("n_own", F.lit(1)))
     differs = F.abs(F.col("b_own") / F.greatest("n_own", F.lit(1)) - F.col("whole")) > noise
-    rejected = F.when((F.col("n_own") > 0) & differs, share("own", F.col("whole"))).otherwise(F.col("whole")) > 0.5
+    rejected = (F.when(F.col("n_own") == 0, F.col("like")).when(differs, share("own", F.col("whole")))
+                 .otherwise(F.col("whole")) > 0.5)
     return named.join(tree.select("host", "template", rejected.alias("rejected")), ["host", "template"]).drop("template")
 
 
