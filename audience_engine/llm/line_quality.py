@@ -4,8 +4,9 @@ Lines are normalised and hashed; Spark counts the distinct documents of each
 host that hold them.  Lines above the limit are boilerplate and are removed,
 and a document that consists of little else is rejected.
 
-Copies of one long text also share lines.  Such a document says nothing about
-boilerplate, so only documents that are mostly their own count as witnesses.
+Copies of one long text also share lines, which says nothing about boilerplate.
+So documents that have next to nothing of their own count once for each group of
+near-copies.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from audience_engine.session import checkpoint_dir
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 DIGITS = re.compile(r"\d+")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# A document with a smaller share of words outside frequent lines is a near-copy of others.
+OWN_SHARE = 0.1
 FACTS = (", ".join(f"{c} long" for c in COUNTS)
          + ", doc_id long, host string, text_hash long, lines array<long>, line_words array<int>")
 
@@ -81,6 +84,8 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
     ``documents`` has doc_id, text and a host column.  A line of at least
     ``min_line_words`` words that occurs in more than ``max_documents``
     documents of its host is boilerplate (``removed_lines`` holds such keys).
+    Near-copies count as one document there: those with less than a tenth of
+    their words outside such lines, and the same rarest one among these.
     ``kept`` is false for a text that fails the basic rules (``base_failed``:
     fewer than ``min_words`` words, or over 30 % of them in repeated runs) and
     for one with more than the share ``depleted`` of its words in boilerplate.
@@ -95,14 +100,15 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
     lines = (facts.select("row", "host", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
                   .select("row", "host", "n_words", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")))
 
-    def frequent(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count")
-
-    common = lines.where(F.col("words") >= min_line_words).transform(frequent)
+    common = (lines.where(F.col("words") >= min_line_words).groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+                   .where(F.col("documents") > max_documents))
     shared = lines.join(common, ["host", "line"]).checkpoint()
-    own = (shared.groupBy("row", "n_words").agg(F.sum("words").alias("shared"))
-                 .where(F.col("shared") * 2 < F.col("n_words")).select("row"))
-    boilerplate = shared.join(own, "row").transform(frequent)
+    near_copy = F.sum("words") > (1 - OWN_SHARE) * F.col("n_words")
+    witnesses = shared.groupBy("row", "n_words").agg(
+        F.when(near_copy, F.min(F.struct("documents", "line"))["line"]).alias("copied"))
+    seen = shared.join(witnesses.select("row", "copied"), "row").groupBy("host", "line", "copied").agg(F.count(F.lit(1)).alias("n"))
+    boilerplate = (seen.groupBy("host", "line").agg(F.sum(F.when(F.isnull("copied"), F.col("n")).otherwise(1)).alias("witnesses"))
+                       .where(F.col("witnesses") > max_documents).select("host", "line"))
     removed = (shared.join(boilerplate, ["host", "line"]).groupBy("row")
                      .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
