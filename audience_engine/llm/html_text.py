@@ -6,6 +6,9 @@ capacities from the source (content) and to the sink (boilerplate).  Blocks
 that follow each other, or share a parent element, are tied by smoothness
 edges.  The minimum cut is the cheapest labelling of the whole page, so that
 a plain block inside an article stays and one between menus goes.
+
+Names tell little about elements around the whole article (a body may have the
+class has-sidebar), so the element that holds it outweighs all around it.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ from pyspark.sql import DataFrame
 from audience_engine.llm.words import text_pieces
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)(?=[\s/>])"
+    # A self-closed element holds nothing; a slash that ends an unquoted value doesn't close.
+    r"""(?:(?:\s++[^\s=>"'/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+)*+\s*+/>|[^>]*>.*?(?:</\1\s*>|\Z))"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 # Elements that stand inside a line of text.
@@ -32,6 +37,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SIBLINGS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 BOILERPLATE_TAGS = set("nav footer aside form button dialog menu header".split())
 CONTENT_TAGS = {"article", "main"}
+# Elements around the whole page, whose names describe all of it.
+PAGE_TAGS = {"html", "head", "body"}
 # Words in class, id and role that name parts beside the main text.
 BOILERPLATE_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
@@ -44,33 +51,82 @@ ADJACENT, SAME_PARENT = 0.3, 1.0
 SPACES = re.compile(r"\s+")
 
 
-def element_score(tag: str, attributes: str, inside: float) -> float:
-    """What an element says about the blocks in it, given what its ancestors say."""
+def element_names(attributes: str) -> set[str] | None:
+    """The words in an element's class, id and role; None for a hidden element."""
     names: set[str] = set()
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         value = value.strip("\"'").lower()
         if name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true" or (
                 name.lower() == "style" and "display:none" in value.replace(" ", "")):
-            return WEIGHTS["boilerplate"]
+            return None
         if name.lower() != "style":
             names.update(re.split(r"[^a-z]+", value))
+    return names
+
+
+def element_score(tag: str, names: set[str] | None, inside: float) -> float:
+    """What an element says about the blocks in it, given what its ancestors say."""
+    if tag in PAGE_TAGS:
+        return 0.0
     # The heading of an article may stand in a header element of its own.
-    if names & BOILERPLATE_NAMES or tag in BOILERPLATE_TAGS and not (tag == "header" and inside > 0):
+    if names is None or names & BOILERPLATE_NAMES or tag in BOILERPLATE_TAGS and not (tag == "header" and inside > 0):
         return WEIGHTS["boilerplate"]
     return WEIGHTS["content"] if tag in CONTENT_TAGS or names & CONTENT_NAMES else 0.0
 
 
+def article_of(elements: list[tuple[str, set[str] | None, int]], sizes: list[int]) -> int:
+    """The element that holds the article, 0 if none does.
+
+    ``elements`` are (tag, names, parent) in page order and ``sizes`` the
+    characters outside links in each one's own blocks.  Of the content elements
+    the one with most text counts, or the innermost in it with over half of
+    that.  Article and main elements go before those that only have such a name.
+    """
+    sizes, last = list(sizes), list(range(len(elements)))
+    hidden = [False] * len(elements)
+    for k in range(1, len(elements)):
+        tag, names, parent = elements[k]
+        hidden[k] = hidden[parent] or names is None and tag not in PAGE_TAGS
+    for k in range(len(elements) - 1, 0, -1):
+        parent = elements[k][2]
+        last[parent] = max(last[parent], last[k])
+        sizes[parent] += 0 if hidden[k] else sizes[k]
+    found = [k for k in range(1, len(elements)) if not hidden[k] and sizes[k] and element_score(*elements[k][:2], 0.0) > 0]
+    most = max((sizes[k] for k in found), default=0)
+    found = [k for k in found if elements[k][0] in CONTENT_TAGS and 2 * sizes[k] > most] or found
+    best = max(found, key=sizes.__getitem__, default=0)
+    for k in found:
+        if best < k <= last[best] and 2 * sizes[k] > sizes[best]:
+            best = k
+    return best
+
+
+def element_scores(elements: list[tuple[str, set[str] | None, int]], sizes: list[int]) -> list[float]:
+    """What each element and its ancestors say about the blocks in it."""
+    around, k = set(), article_of(elements, sizes)
+    while k:
+        k = elements[k][2]
+        around.add(k)
+    scores = [0.0] * len(elements)
+    for k in range(1, len(elements)):
+        tag, names, parent = elements[k]
+        own = element_score(tag, names, scores[parent]) if scores[parent] >= 0 else 0.0
+        scores[k] = scores[parent] + (max(own, 0.0) if k in around else own)
+    return scores
+
+
 def text_blocks(page: str) -> list[tuple[str, float, int]]:
     """(text, content score, parent element) of each block in page order."""
-    blocks, text, linked, at, serial = [], [], 0, 0, 0
-    stack = [("", 0.0, 0)]
+    blocks, text, linked, at = [], [], 0, 0
+    elements, sizes, stack = [("", set(), 0)], [0], [("", 0)]
 
     def flush() -> None:
         nonlocal linked
         whole = SPACES.sub(" ", html.unescape("".join(text))).strip()
         if whole:
-            score = stack[-1][1] + WEIGHTS["plain"] + WEIGHTS["links"] * min(1.0, linked / len(whole))
-            blocks.append((whole, score, next(e[2] for e in reversed(stack) if e[0] not in SIBLINGS and e[0] not in INLINE)))
+            share = min(1.0, linked / len(whole))
+            sizes[stack[-1][1]] += round(len(whole) * (1 - share))
+            blocks.append((whole, share, stack[-1][1], next(e[1] for e in reversed(stack) if e[0] not in SIBLINGS and e[0] not in INLINE)))
         text.clear()
         linked = 0
 
@@ -100,12 +156,13 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
                 # A block ends inline elements left open, and its unclosed predecessor.
                 while stack[-1][0] in INLINE or stack[-1][0] == "p" or tag in SIBLINGS and stack[-1][0] == tag:
                     stack.pop()
-            serial += 1
-            score = stack[-1][1]
-            stack.append((tag, score if score < 0 else score + element_score(tag, token[4], score), serial))
+            elements.append((tag, element_names(token[4]), stack[-1][1]))
+            sizes.append(0)
+            stack.append((tag, len(elements) - 1))
     add(page[at:])
     flush()
-    return blocks
+    scores = element_scores(elements, sizes)
+    return [(whole, scores[k] + WEIGHTS["plain"] + WEIGHTS["links"] * share, parent) for whole, share, k, parent in blocks]
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
