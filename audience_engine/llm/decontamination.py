@@ -18,15 +18,26 @@ WINDOW = 5
 UNITS = ("mg g kg t mm cm m km mi ft in ml cl l s min h hour hours minute minutes second seconds day days week weeks "
          "month months year years dollar dollars euro euros pound pounds cent cents percent meter meters metre metres "
          "mile miles gram grams liter liters litre litres degree degrees").split()
+# Capitalised words that are no names.  Words that can be names, such as Will or May, aren't among them.
+COMMON = ("a after all also an and are as assume at before both but by calculate can compute could determine did do does during "
+          "each every find first for from given had has have he her here his how however i if in is it its let many more most my "
+          "no not now of on one or our she should so some suppose that the their then there these they this those to two was we "
+          "were what when where which while who whose why with would you your").split()
+# Stands for the separators in a number, so that it remains one word of numerals.
+SEPARATOR = "\u3007"
 MAX_BROADCAST_ROWS = 2_000_000
 
 
 def marked_words(text: Column) -> Column:
     """Lower-case words, with @ before a name, # before a number and ~ before a unit.
 
-    A name is a capitalised word inside a sentence.
+    A name is a capitalised word that isn't a common one, also at the start of a
+    sentence.  A number with separators (12.5 or 1,000) is one word.
     """
-    text = F.regexp_replace(F.translate(text, "@#~", "   "), r"(?<=\p{Ll},? )(?=\p{Lu})", "@")
+    common = "|".join(w.capitalize() for w in COMMON)
+    text = F.regexp_replace(F.translate(text, "@#~", "   "), r"(?=\p{Lu})(?<![\p{L}\p{N}]['’-]?)(?:(?=\p{Lu}\p{Ll})|(?<=\p{Ll},? ))"
+                            rf"(?!(?:{common})(?![\p{{L}}\p{{N}}]))", "@")
+    text = F.regexp_replace(text, r"(?<=\p{N})[.,:/'’\u00a0\u202f](?=\p{N})", SEPARATOR)
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}@]+", " ")
     words = F.concat(F.lit(" "), words, F.lit(" "))
     numbers = F.regexp_replace(words, r" @?(?=\p{N})", " #")
@@ -63,7 +74,8 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, least: float = 0.
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text.
     ``coverage`` is the share of the item's distinct runs of five template
-    words found in the document, ``least`` or more.  Runs with fewer than three
+    words found in the document, ``least`` or more.  A short item may lack the
+    five runs around one edited word, but no more than half of its runs.  Runs with fewer than three
     plain words count for nothing, so an item without others is never found.
     Null texts count as empty.  Repeated rows give one result.
     """
@@ -75,9 +87,10 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, least: float = 0.
     rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     wanted = bounded(runs.select("window").distinct())
     hits = with_windows(rows).join(wanted, "window").distinct()
+    enough = F.least(least * F.col("runs"), F.greatest(F.col("runs") - WINDOW, F.col("runs") / 2))
     found = (hits.join(bounded(runs), "window").groupBy("doc_id", "text_hash", "item_id")
                  .agg(F.count(F.lit(1)).alias("hits")).join(sizes, "item_id")
-                 .withColumn("coverage", F.col("hits") / F.col("runs")).where(F.col("coverage") >= least)
+                 .withColumn("coverage", F.col("hits") / F.col("runs")).where(F.col("hits") >= enough)
                  .select("doc_id", "text_hash", "item_id", "coverage").checkpoint())
 
     # Every value of the item must stand for one value of the document, but for a few chance runs.
