@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audience_engine.llm import (
-    bpe, chat_trees, decontamination, html_text, language_model, line_quality, near_duplicates, secret_scan, sharding, url_templates,
+    bpe, chat_trees, decontamination, html_text, language_model, line_quality, near_duplicates, periodic_runs,
+    repeated_passages, secret_scan, sharding, url_templates,
 )
 from audience_engine.sources.tables import require_table
 
@@ -112,3 +113,25 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of every document; a seventh of them is held out of training."""
     part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
     return language_model.score_texts(require_table(spark, data_dir, "documents"), part == 2)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many bytes lie in passages that occur elsewhere too, and a digest of the others."""
+    kept = repeated_passages.remove_repeated(require_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_run_digests(documents: DataFrame) -> DataFrame:
+    """Per text: the number of its periodic runs, the one with most periods, and digests of all runs and of the rest."""
+    found = periodic_runs.find_runs(documents)
+
+    def more(run: Column, best: Column) -> Column:
+        """Whether a run repeats more often, as exact fractions."""
+        return run["length"] * best["period"] > best["length"] * run["period"]
+
+    top = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
