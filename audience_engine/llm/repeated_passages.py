@@ -27,8 +27,8 @@ from audience_engine.operators.skew import DEFAULT_MAX_HEAVY_KEYS, DEFAULT_MIN_H
 from audience_engine.session import work_dir
 
 GRAM = 48
-# Places looked at together, and the bytes of one suffix array.
-PLACES, SHARD_BYTES = 1 << 20, 1 << 21
+# Places looked at together, few enough for the processor's cache, and the bytes of one suffix array.
+PLACES, SHARD_BYTES = 1 << 16, 1 << 21
 # An anchor with more different passages than this is settled window by window.
 ANCHOR_PASSAGES = 4096
 PASSAGE = "anchor long, body long, key binary, start long, windows long, cyclic boolean"
@@ -43,57 +43,58 @@ def lowest_within(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1:width - 1 + count])
 
 
-def cut_passages(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(anchor, body, start, windows, cyclic) of the passages of one stretch of bytes.
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, but for the last seven places."""
+    out = np.empty(len(data) - 7, np.uint64)
+    for k in range(min(8, len(out))):
+        out[k::8] = data[k:k + 8 * ((len(data) - k) // 8)].view("<u8")
+    return out
+
+
+def cut_passages(data: np.ndarray, places: np.ndarray, length: int, powers: np.ndarray, inverse: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(anchor, body, start, windows, cyclic) of the passages of texts that start at ``places`` (and end at the next).
 
     ``body`` is a hash of all bytes.  Only a passage that goes on with the same
     anchor after its first place is left behind can hold equal windows itself;
     it is called cyclic.
     """
-    eight = np.zeros(len(data), np.uint64)
-    for k in range(8):
-        eight[:len(data) - k] |= data[k:].astype(np.uint64) << np.uint64(8 * k)
-    powers = np.cumprod(np.full(len(data) + 1, BASE, np.uint64)) * np.uint64(pow(int(BASE), -1, 1 << 64))
-    back = np.cumprod(np.full(len(data) + 1, pow(int(BASE), -1, 1 << 64), np.uint64)) * BASE
-    # The last seven places look at bytes behind them: they take no part, as no hash ends beyond them.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(eight) * powers[:-1])])
-
-    def hashes(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return mix((sums[stop - 7] - sums[start]) * back[start])
-
-    places = np.arange(len(data) - GRAM + 1)
-    grams = hashes(places, places + GRAM)
+    terms = mix(eight_bytes(data)) * powers[:len(data) - 7]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+    grams = mix((sums[GRAM - 7:] - sums[:7 - GRAM]) * inverse[:len(sums) + 7 - GRAM])
     anchors = lowest_within(grams, length - GRAM + 1)
-    start = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    # Windows that reach into the next text belong to none.
+    first, last = np.clip(places[:-1], 0, len(anchors)), np.clip(places[1:] - length + 1, 0, len(anchors))
+    some = last > first
+    inside = np.zeros(len(anchors) + 1, np.int8)
+    inside[first[some]] += 1
+    np.subtract.at(inside, last[some], 1)
+    inside = np.cumsum(inside[:-1]) > 0
+    new = np.ones(len(anchors), bool)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1])
+    new[first[some]] = True
+    start = np.flatnonzero(new)
     windows = np.diff(start, append=len(anchors))
     left = grams[:len(anchors)] == anchors
     left[start + windows - 1] = False
-    return anchors[start], hashes(start, start + windows + length - 1), start, windows, np.logical_or.reduceat(left, start)
+    cyclic = np.logical_or.reduceat(left, start)
+    start, windows, cyclic = (x[inside[start]] for x in (start, windows, cyclic))
+    body = mix((sums[start + windows + length - 8] - sums[start]) * inverse[start])
+    return anchors[start], body, start, windows, cyclic
 
 
 def list_passages(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, piece_bytes=PLACES):
+        base, back = BASE, np.uint64(pow(int(BASE), -1, 1 << 64))
+        powers, inverse = (np.cumprod(np.full(PLACES + length, x, np.uint64)) for x in (base, back))
+        for batch in text_pieces(batches):
             data, places = text_bytes(batch.column("text"))
             for low in range(0, len(data) - length + 1, PLACES):
                 part = data[low:low + PLACES + length - 1]
-                anchor, body, start, windows, cyclic = cut_passages(part, length)
-                # Cut where texts end, and leave out windows that reach into the next text.
+                anchor, body, start, windows, cyclic = cut_passages(part, places - low, length, powers, inverse)
                 text = np.searchsorted(places, start + low, side="right") - 1
-                last = np.searchsorted(places, start + low + windows - 1, side="right") - 1
-                inside = (text == last) & (start + low + windows + length - 1 <= places[text + 1])
-                parts = [(anchor[inside], body[inside], (start + low)[inside], windows[inside], cyclic[inside], text[inside])]
-                for k in np.flatnonzero(~inside):
-                    for t in range(text[k], last[k] + 1):
-                        first = max(start[k] + low, places[t])
-                        count = min(start[k] + low + windows[k], places[t + 1] - length + 1) - first
-                        if count > 0:
-                            again = cut_passages(data[first:first + count + length - 1], length)
-                            parts.append((*again[:2], again[2] + first, *again[3:], np.full(len(again[0]), t)))
-                anchor, body, start, windows, cyclic, text = (np.concatenate(x) for x in zip(*parts))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(body.view(np.int64)), batch.column("key").take(pa.array(text)),
-                     pa.array(start - places[text]), pa.array(windows), pa.array(cyclic)],
+                     pa.array(start + low - places[text]), pa.array(windows), pa.array(cyclic)],
                     ["anchor", "body", "key", "start", "windows", "cyclic"])
     return find
 
@@ -101,7 +102,7 @@ def list_passages(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 def slice_texts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(anchor, body, bytes) for the passages listed with each text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, piece_bytes=PLACES):
+        for batch in text_pieces(batches, piece_bytes=SHARD_BYTES):
             data, places = text_bytes(batch.column("text"))
             listed = batch.column("passages")
             each, text = listed.flatten(), pc.list_parent_indices(listed).to_numpy()
