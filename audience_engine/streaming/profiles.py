@@ -1,17 +1,17 @@
 """Audience profiles maintained incrementally as records stream in.
 
-The state is three tables: ``labels`` (id -> component), ``names`` (the best
-(kind rank, value) occurrence per component) and ``tags`` (component, tag,
-weight).  A micro-batch only runs connected components on a small graph:
-its own id sets plus one edge from each of its ids to that id's current
-component.  The result says which old components merge and where new ids
-belong; the tables are then relabelled and the batch's tags and names are
-added.  Merged-away components disappear, so absorbed profiles are removed.
-
-Each micro-batch writes its state to a new folder named by its epoch and
-marks it committed last; readers use the newest committed folder and a
-replayed epoch that already committed is skipped, so a restart never counts
-a record twice.
+The state is a forest.  ``labels`` gives each id the person it was first
+counted to, and ``merges`` tells which persons later became part of another;
+``names`` and ``tags`` hold what each batch added to a person.  A micro-batch
+only runs connected components on a small graph: its own id sets plus one edge
+from each of its ids to that id's present person.  It writes its new ids, the
+merges it caused and its own names and tags, never those of earlier batches.
+Readers follow the merges and sum up.
+
+Each micro-batch writes to a new folder named by its epoch and marks it
+committed last; a replayed epoch that already committed is skipped, so a
+restart never counts a record twice.  Now and then all folders are summed up
+in one, so that neither the merges nor the number of files grow without end.
 """
 
 from __future__ import annotations
@@ -35,55 +35,89 @@ from audience_engine.streaming.jobs import _start
 from audience_engine.streaming.source import check_batch_files, log_stream
 
 COMMITTED = "_COMMITTED"
+STATE = {
+    "labels": "id string, component string",
+    "merges": "old string, new string",
+    "names": "component string, o struct<r: int, value: string, kind: string>",
+    "tags": "component string, tag string, weight double",
+}
+
+
+def _remap(df: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Replace ``component`` by its present person where it was merged.
+
+    ``mapping`` has one row per merge since the state was last summed up; it
+    is broadcast when its estimated size allows, and shuffled otherwise.
+    """
+    m = mapping.select(F.col("old").alias("component"), F.col("new"))
+    if fits_broadcast(m):
+        m = F.broadcast(m)
+    return (df.join(m, "component", "left")
+              .withColumn("component", F.coalesce(F.col("new"), F.col("component"))).drop("new"))
 
 
 class ProfileState:
-    """Versioned state folders below ``root``: ``e=<epoch>-<attempt>/{labels,names,tags}``."""
+    """State folders below ``root``: ``e=<epoch>-<attempt>`` for a batch, ``c=<epoch>-<attempt>`` for all up to it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    After ``sum_up_every`` batches all folders are summed up in one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sum_up_every: int = 24):
         self.spark = spark
         self.root = root
+        self.sum_up_every = sum_up_every
 
     def _committed(self) -> list[tuple[int, str]]:
-        out = []
+        """(epoch, folder) of the newest summed-up state and of every batch after it."""
+        found = {"c": [], "e": []}
         for name in list_children(self.spark, self.root):
-            if name.startswith("e=") and path_exists(self.spark, os.path.join(self.root, name, COMMITTED)):
-                out.append((int(name[2:].split("-")[0]), name))
-        return sorted(out)
+            if name[:2] in ("c=", "e=") and path_exists(self.spark, os.path.join(self.root, name, COMMITTED)):
+                found[name[0]].append((int(name[2:].split("-")[0]), name))
+        whole = sorted(found["c"])[-1:]
+        return whole + sorted(x for x in found["e"] if not whole or x[0] > whole[0][0])
 
     def has_epoch(self, epoch: int) -> bool:
-        return any(e == epoch for e, _ in self._committed())
-
-    def current(self) -> tuple[DataFrame, DataFrame, DataFrame] | None:
-        committed = self._committed()
-        if not committed:
-            return None
-        folder = os.path.join(self.root, committed[-1][1])
-        read = self.spark.read.parquet
-        return (read(os.path.join(folder, "labels")), read(os.path.join(folder, "names")),
-                read(os.path.join(folder, "tags")))
-
-    def commit(self, epoch: int, labels: DataFrame, names: DataFrame, tags: DataFrame) -> None:
-        folder = os.path.join(self.root, f"e={epoch:010d}-{uuid.uuid4().hex[:8]}")
-        labels.write.parquet(os.path.join(folder, "labels"))
-        names.write.parquet(os.path.join(folder, "names"))
-        tags.write.parquet(os.path.join(folder, "tags"))
+        return any(e == epoch or name.startswith("c=") and epoch < e for e, name in self._committed())
+
+    def table(self, name: str) -> DataFrame:
+        """All committed rows of one part of the state."""
+        folders = [os.path.join(self.root, folder, name) for _, folder in self._committed()]
+        if not folders:
+            return self.spark.createDataFrame([], STATE[name])
+        return self.spark.read.schema(STATE[name]).parquet(*folders)
+
+    def merged(self) -> DataFrame:
+        """(old, new): the present person of everyone who was merged.
+
+        A person is named by their smallest id, so the smallest name of those
+        that merges connect is the present one.
+        """
+        merges = self.table("merges")
+        if merges.isEmpty():
+            return merges
+        found = connected_components(merges, src="old", dst="new").checkpoint()
+        return found.select(F.col("id").alias("old"), F.col("component").alias("new")).where("old != new")
+
+    def commit(self, epoch: int, kind: str = "e", **tables: DataFrame) -> None:
+        folder = os.path.join(self.root, f"{kind}={epoch:010d}-{uuid.uuid4().hex[:8]}")
+        for name in STATE:
+            tables[name].write.parquet(os.path.join(folder, name))
         fs, marker = _fs(self.spark, os.path.join(folder, COMMITTED))
         fs.create(marker, False).close()
 
+    def people(self) -> tuple[DataFrame, DataFrame]:
+        """(component, o) and (component, tag, weight): each present person's name and summed tags."""
+        merged = self.merged()
+        names = _remap(self.table("names"), merged).groupBy("component").agg(F.min("o").alias("o"))
+        tags = _remap(self.table("tags"), merged).groupBy("component", "tag").agg(F.sum("weight").alias("weight"))
+        return names, tags
 
-def _remap(df: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Replace ``component`` by its new component where the batch merged it.
-
-    ``mapping`` has one row per old component the batch merged, so it grows
-    with the batch, not the state; it is broadcast when its estimated size
-    allows, and shuffled otherwise.
-    """
-    m = mapping.select(F.col("old").alias("component"), F.col("new"))
-    if fits_broadcast(m):
-        m = F.broadcast(m)
-    return (df.join(m, "component", "left")
-              .withColumn("component", F.coalesce(F.col("new"), F.col("component"))).drop("new"))
+    def sum_up(self) -> None:
+        """Write the whole state anew as one folder without merges."""
+        epoch = self._committed()[-1][0]
+        names, tags = self.people()
+        self.commit(epoch, "c", labels=_remap(self.table("labels"), self.merged()).select("id", "component"),
+                    merges=self.spark.createDataFrame([], STATE["merges"]), names=names, tags=tags)
 
 
 def apply_batch(spark: SparkSession, state: ProfileState, epoch: int, records: DataFrame,
@@ -95,39 +129,26 @@ def apply_batch(spark: SparkSession, state: ProfileState, epoch: int, records: D
     units = (base.select(ID.id_set().alias("id_set"), I.id_pairs().alias("ids"), record_tags().alias("tags"))
                  .where(F.size("id_set") > 0)
                  .checkpoint(eager=True))
-    current = state.current()
     sets = units.select("id_set").distinct()
-    edges = ID.star_edges(sets)
     batch_ids = sets.select(F.explode("id_set").alias("id")).distinct()
-    if current is not None:
-        labels, names, tags = current
-        known = batch_ids.join(labels, "id")
-        edges = edges.unionByName(known.select(F.col("id").alias("src"), F.col("component").alias("dst")))
-        vertices = batch_ids.unionByName(known.select(F.col("component").alias("id")))
-    else:
-        labels = names = tags = None
-        vertices = batch_ids
+    known = _remap(state.table("labels").join(batch_ids, "id"), state.merged()).checkpoint()
+    edges = ID.star_edges(sets).unionByName(known.select(F.col("id").alias("src"), F.col("component").alias("dst")))
+    vertices = batch_ids.unionByName(known.select(F.col("component").alias("id")))
     small = connected_components(edges, vertices).checkpoint(eager=True)
 
-    occ = (units.select(F.explode("ids").alias("p"))
-                .select(F.struct(I.kind_rank(F.col("p.kind")).alias("r"), F.col("p.value").alias("value"),
-                                 F.col("p.kind").alias("kind")).alias("o"), F.col("p.value").alias("id"))
-                .distinct().join(small, "id").select("component", "o"))
-    per_rep = (units.select(F.col("id_set")[0].alias("id"), F.explode("tags").alias("tag"))
-                    .groupBy("id", "tag").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-                    .join(small, "id").select("component", "tag", "weight"))
-    if current is not None:
-        mapping = (small.join(labels.select(F.col("component").alias("id")).distinct(), "id")
-                        .select(F.col("id").alias("old"), F.col("component").alias("new"))
-                        .where(F.col("old") != F.col("new")))
-        new_labels = _remap(labels, mapping).unionByName(small.join(labels, "id", "left_anti"))
-        occ = _remap(names, mapping).unionByName(occ)
-        per_rep = _remap(tags, mapping).unionByName(per_rep)
-    else:
-        new_labels = small
-    new_names = occ.groupBy("component").agg(F.min("o").alias("o"))
-    new_tags = per_rep.groupBy("component", "tag").agg(F.sum("weight").alias("weight"))
-    state.commit(epoch, new_labels.select("id", "component"), new_names, new_tags)
+    names = (units.select(F.explode("ids").alias("p"))
+                  .select(F.struct(I.kind_rank(F.col("p.kind")).alias("r"), F.col("p.value").alias("value"),
+                                   F.col("p.kind").alias("kind")).alias("o"), F.col("p.value").alias("id"))
+                  .distinct().join(small, "id").groupBy("component").agg(F.min("o").alias("o")))
+    tags = (units.select(F.col("id_set")[0].alias("id"), F.explode("tags").alias("tag"))
+                 .groupBy("id", "tag").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+                 .join(small, "id").groupBy("component", "tag").agg(F.sum("weight").alias("weight")))
+    merges = (small.join(known.select(F.col("component").alias("id")).distinct(), "id")
+                   .select(F.col("id").alias("old"), F.col("component").alias("new")).where("old != new"))
+    labels = small.join(known, "id", "left_anti").join(batch_ids, "id", "left_semi").select("id", "component")
+    state.commit(epoch, labels=labels, merges=merges, names=names, tags=tags)
+    if len(state._committed()) > state.sum_up_every:
+        state.sum_up()
 
 
 def unseen_records(batch: DataFrame, seen_dir: str, epoch: int) -> DataFrame:
@@ -149,11 +170,8 @@ def unseen_records(batch: DataFrame, seen_dir: str, epoch: int) -> DataFrame:
 
 
 def profiles_of(state: ProfileState) -> DataFrame:
-    """(mainId, "tag:weight,...") per person from the newest committed state."""
-    current = state.current()
-    if current is None:
-        return state.spark.createDataFrame([], "mainId string, tags string")
-    _, names, tags = current
+    """(mainId, "tag:weight,...") per person, of all committed batches."""
+    names, tags = state.people()
     arrays = tags.groupBy("component").agg(F.array_sort(F.collect_list(F.struct("tag", "weight"))).alias("t"))
     return (names.join(arrays, "component", "left")
                  .select(F.col("o.value").alias("mainId"),

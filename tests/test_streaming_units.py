@@ -7,10 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from audience_engine.operators.profiles import build_profiles
 from audience_engine.session import work_dir
-from audience_engine.sources.tables import ADLOG_SCHEMA
+from audience_engine.sources.tables import ADLOG_SCHEMA, list_children, log_records
 from audience_engine.streaming import jobs as J
 from audience_engine.streaming import profiles as SP
+from tests.conftest import rows_of
 
 UTC = dt.timezone.utc
 
@@ -64,3 +66,19 @@ def test_hourly_counts_close_hours_and_drop_later_records(spark):
     # Hour 9 closed once the watermark passed 10:00, so the 9:40 record arriving later is dropped.
     assert (9, 2) in got
     assert all(hour != 9 or n == 2 for hour, n in got)
+
+
+def test_batches_write_what_they_add_and_equal_one_build(spark, sf_small):
+    """Ten batches, the state summed up every four: profiles equal those of the whole log at once."""
+    log = log_records(spark.read.parquet(f"{sf_small}/adlog.parquet")).checkpoint()
+    area = spark.read.parquet(f"{sf_small}/area_dict.parquet")
+    state = SP.ProfileState(spark, work_dir(spark, "people"), sum_up_every=4)
+    part = F.when(F.pmod(F.xxhash64("log_id"), F.lit(20)) == 0, F.pmod("log_id", F.lit(4))).otherwise(-1)
+    for epoch, k in enumerate((-1, 0, 1, 2, 3)):
+        SP.apply_batch(spark, state, epoch, log.where(part == k), area)
+        SP.apply_batch(spark, state, epoch, log.where(part == k), area)
+    folders = sorted(list_children(spark, state.root))
+    assert [f[:2] for f in folders] == ["c=", "e=", "e=", "e=", "e=", "e="]
+    first, later = (spark.read.parquet(f"{state.root}/{f}/tags").count() for f in (folders[1], folders[2]))
+    assert later < first / 5
+    assert rows_of(SP.profiles_of(state)) == rows_of(build_profiles(log, area))
