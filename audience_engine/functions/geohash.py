@@ -114,3 +114,15 @@ def with_geohash(df: DataFrame, longitude: str = "longitude", latitude: str = "l
     text = geohash_from_indices(F.col("__gh_x"), F.col("__gh_y"), precision)
     return (staged.withColumn(column, F.when(_invalid(lon, lat), F.lit(None).cast("string")).otherwise(text))
                   .drop("__gh_x", "__gh_y"))
+
+
+def cell_center(cell: Column, precision: int = 8) -> tuple[Column, Column]:
+    """(longitude, latitude) of the middle of a geohash cell with ``precision`` characters."""
+    bits = {"lon": F.lit(0).cast("long"), "lat": F.lit(0).cast("long")}
+    for i in range(precision):
+        digit = F.instr(F.lit(GEOHASH_ALPHABET), F.substring(cell, i + 1, 1)) - 1
+        for k in range(5):
+            axis = "lon" if (5 * i + k) % 2 == 0 else "lat"
+            bits[axis] = bits[axis] * 2 + F.shiftright(digit, 4 - k).bitwiseAND(F.lit(1))
+    lon_bits, lat_bits = _axis_bits(precision)
+    return ((bits["lon"] + 0.5) * (360.0 / (1 << lon_bits)) - 180.0, (bits["lat"] + 0.5) * (180.0 / (1 << lat_bits)) - 90.0)

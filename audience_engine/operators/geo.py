@@ -9,15 +9,18 @@ lookup failed and a later refresh should retry the cell.
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_engine.functions.areas import business_areas
-from audience_engine.functions.geohash import with_geohash
+from audience_engine.functions.geohash import cell_center, with_geohash
 from audience_engine.operators.skew import heavy_keys, lookup_join
+from audience_engine.sources.tables import KeyedTable
 
 CELL = "geoHash"
 
@@ -181,3 +184,131 @@ def failed_lookup_cells(records: DataFrame, area_dict: DataFrame, responses: Dat
     return joined.where(failed).select(
         CELL, F.col("last.http_status").alias("last_status"),
         F.coalesce(F.col("attempts"), F.lit(0)).cast("long").alias("attempts"))
+
+
+# -- points near a known cell ---------------------------------------------------
+
+EARTH_RADIUS = 6_371_000.0
+
+
+def distance_metres(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Great-circle distance between two points in degrees."""
+    north, east = (F.sin(F.radians(b - a) / 2) for a, b in ((lat1, lat2), (lon1, lon2)))
+    part = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east
+    return F.lit(2 * EARTH_RADIUS) * F.asin(F.sqrt(F.least(part, F.lit(1.0))))
+
+
+def _band(lat: Column, height: float) -> Column:
+    return F.floor((lat + 90.0) / height).cast("int")
+
+
+def _tiles(band: Column, height: float, metres: float) -> Column:
+    """Into how many tiles a band of latitude is cut, each at least ``metres`` wide as seen from its neighbours."""
+    edge = F.greatest(F.abs(band * height - 90.0 - height), F.abs(band * height - 90.0 + 2 * height))
+    reach = F.lit(math.sin(metres / 2 / EARTH_RADIUS)) / F.cos(F.radians(F.least(edge, F.lit(90.0))))
+    width = F.degrees(2 * F.asin(F.least(reach, F.lit(1.0))))
+    return F.when(edge >= 90, 1).otherwise(F.greatest(F.floor(360.0 / width), F.lit(1))).cast("int")
+
+
+def nearest_cells(points: DataFrame, cells: DataFrame, metres: float) -> DataFrame:
+    """(longitude, latitude, nearest): for each point, the closest cell at most ``metres`` away, if there is one.
+
+    The earth is cut into tiles of at least that width, so only cells of a
+    point's own and neighbouring tiles are measured.  ``points`` are distinct
+    (longitude, latitude), ``cells`` distinct (geoHash, area); ``nearest`` is a
+    struct of distance, geoHash and area, ties by smallest geoHash.
+    """
+    # A little higher than needed, against rounding.
+    height = math.degrees(metres / EARTH_RADIUS) * 1.001
+    lon, lat = cell_center(F.col(CELL))
+    tile = F.least(F.floor((F.col("lon") + 180.0) / 360.0 * F.col("tiles")), F.col("tiles") - 1).cast("int")
+    placed = (cells.select(CELL, "area", lon.alias("lon"), lat.alias("lat")).withColumn("band", _band(F.col("lat"), height))
+                   .withColumn("tiles", _tiles(F.col("band"), height, metres * 1.001)).withColumn("tile", tile).drop("tiles"))
+    around = F.explode(F.array(*[_band(F.col("latitude"), height) + k for k in (-1, 0, 1)]))
+    asked = (points.select("longitude", "latitude", around.alias("band"))
+                   .withColumn("tiles", _tiles(F.col("band"), height, metres * 1.001)).withColumn("lon", F.col("longitude"))
+                   .withColumn("own", tile))
+    beside = F.array_distinct(F.array(*[F.pmod(F.col("own") + k, "tiles") for k in (-1, 0, 1)]))
+    asked = asked.select("longitude", "latitude", "band", F.explode(beside).alias("tile"))
+    away = distance_metres(F.col("longitude"), F.col("latitude"), F.col("lon"), F.col("lat"))
+    return (asked.join(placed, ["band", "tile"]).withColumn("distance", away).where(F.col("distance") <= metres)
+                 .groupBy("longitude", "latitude").agg(F.min(F.struct("distance", CELL, "area")).alias("nearest")))
+
+
+def nearest_business_areas(records: DataFrame, area_dict: DataFrame, metres: float = 1000.0) -> DataFrame:
+    """(log_id, geoHash, area, distance): each record's own cell if it is resolved, else the nearest resolved one.
+
+    ``distance`` is measured from the record's point to the cell's middle.
+    Popular spots are looked up once.
+    """
+    cells = area_dict.where("area IS NOT NULL").select(F.col("geo_hash").alias(CELL), "area")
+    point = F.struct("longitude", "latitude").alias("point")
+    placed = assign_geo_cells(records.select("log_id", "longitude", "latitude"))
+    distinct = placed.where(F.col(CELL).isNotNull()).select("longitude", "latitude", CELL).distinct().checkpoint()
+    own = distinct.join(cells, CELL)
+    away = distance_metres(F.col("longitude"), F.col("latitude"), *cell_center(F.col(CELL)))
+    known = own.select(point, F.struct(away.alias("distance"), CELL, "area").alias("nearest"))
+    rest = nearest_cells(distinct.join(cells, CELL, "left_anti").select("longitude", "latitude"), cells, metres)
+    found = known.unionByName(rest.select(point, "nearest")).checkpoint()
+    each = placed.select("log_id", F.when(F.col(CELL).isNotNull(), F.struct("longitude", "latitude")).alias("point"))
+    return lookup_join(each, found, "point", "left", heavy_keys(each, "point")).select("log_id", f"nearest.{CELL}", "nearest.area", "nearest.distance")
+
+
+# -- an unreliable geocoder -------------------------------------------------------
+
+# Takes waiting cells (geoHash, longitude, latitude, calls) and returns (geoHash, http_status, body) for those it called.
+Geocoder = Callable[[DataFrame], DataFrame]
+
+
+def stored_geocoder(responses: DataFrame) -> Geocoder:
+    """Plays back stored responses: a cell's n-th call gets its n-th response by time."""
+    order = Window.partitionBy("geo_hash").orderBy("fetched_at", "http_status", F.col("body").asc_nulls_first())
+    numbered = responses.select(F.col("geo_hash").alias(CELL), (F.row_number().over(order) - 1).cast("long").alias("calls"), "http_status", "body")
+    return lambda waiting: waiting.join(numbered, [CELL, "calls"]).select(CELL, "http_status", "body")
+
+
+def live_geocoder(resolver: Callable[[float, float], str | None], at_once: int = 8, max_calls: int = 6,
+                  wait_seconds: float = 1.0) -> Geocoder:
+    """Calls ``resolver(longitude, latitude)``, at most ``at_once`` cells at the same time.
+
+    A cell that failed before is called again after ``wait_seconds``, then
+    after twice as long, and so on; after ``max_calls`` calls it is given up.
+    ``resolver`` returns the JSON body or None; an exception counts as a failure.
+    """
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bodies, waited = [], 0.0
+            for cell in batch.sort_values("calls").itertuples():
+                # Cells of one batch wait together.
+                due = wait_seconds * 2 ** (cell.calls - 1) if cell.calls else 0.0
+                time.sleep(max(due - waited, 0.0))
+                waited = max(due, waited)
+                try:
+                    body = resolver(cell.longitude, cell.latitude)
+                except Exception:
+                    body = None
+                bodies.append((getattr(cell, CELL), 0 if body is None else 200, body))
+            yield pd.DataFrame(bodies, columns=[CELL, "http_status", "body"])
+
+    return lambda waiting: (waiting.where(F.col("calls") < max_calls).repartition(at_once)
+                                   .mapInPandas(call, f"{CELL} string, http_status int, body string"))
+
+
+def call_waiting_cells(queue: KeyedTable, geocoder: Geocoder) -> bool:
+    """One call for each cell of the queue that still waits; False when none could be called.
+
+    Answers are stored before the next round, so a restart repeats one round
+    at most and never calls an answered cell.
+    """
+    rows = queue.read()
+    waiting = rows.where("waits")
+    answers = geocoder(waiting.select(CELL, "longitude", "latitude", "calls")).select(
+        CELL, F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False)).alias("answered"),
+        business_areas("body").alias("found")).checkpoint()
+    if answers.isEmpty():
+        return False
+    called = waiting.join(answers, CELL).select(
+        CELL, "longitude", "latitude", (F.col("calls") + 1).alias("calls"), F.when(F.col("answered"), F.col("found")).alias("area"),
+        (~F.col("answered")).alias("waits"))
+    queue.upsert(called)
+    return True

@@ -142,3 +142,39 @@ def hot_identifiers(set_counts: DataFrame, k: int = 50) -> DataFrame:
     return (top.join(partners, "id", "left")
                .select("id", "records", F.coalesce(F.col("partners"), F.lit(0)).cast("long").alias("partners"),
                        "rank"))
+
+
+def split_sets(sets: DataFrame, listed: DataFrame) -> DataFrame:
+    """(id_set, listed, others): each distinct id set in two parts, by a table ``listed`` of ids."""
+    each = sets.select("id_set", F.explode("id_set").alias("id"))
+    marked = lookup_join(each, listed.select("id", F.lit(True).alias("hit")), "id", "left", heavy_keys(each, "id"))
+    return marked.groupBy("id_set").agg(F.collect_list(F.when(F.col("hit"), F.col("id"))).alias("listed"),
+                                        F.array_sort(F.collect_list(F.when(F.col("hit").isNull(), F.col("id")))).alias("others"))
+
+
+def hub_ids(sets: DataFrame, limit: int = 10) -> DataFrame:
+    """(id): ids that tie together more than ``limit`` groups of people who have nothing else in common.
+
+    ``sets`` are distinct id sets.  An id seen with more than ``limit`` other
+    ids is suspect.  Without all suspects, records fall into groups; a suspect
+    whose records lie in more than ``limit`` of them is a hub.  An owner of
+    many devices stays one person, as these are linked by other ids too.
+    """
+    pairs = sets.select(F.explode("id_set").alias("id"), "id_set").select("id", F.explode("id_set").alias("other"))
+    partners = pairs.where("id != other").distinct().groupBy("id").agg(F.count(F.lit(1)).alias("partners"))
+    parts = split_sets(sets, partners.where(F.col("partners") > limit)).where("size(listed) > 0 OR size(others) > 0").checkpoint()
+    clean = parts.where(F.size("others") > 0).select(F.col("others").alias("id_set"), "listed")
+    labels = id_components(clean.select("id_set").distinct()).checkpoint()
+    shared = clean.select(F.col("id_set")[0].alias("rep"), F.explode("listed").alias("hub")).distinct()
+    groups = _by_representative(shared, labels).select("hub", "component").distinct()
+    return (groups.groupBy(F.col("hub").alias("id")).agg(F.count(F.lit(1)).alias("groups"))
+                  .where(F.col("groups") > limit).select("id"))
+
+
+def without_listed_ids(records: DataFrame, listed: DataFrame) -> DataFrame:
+    """The records with NULL in place of every id that the table ``listed`` holds, so that it links nobody."""
+    each = records.select("log_id", F.explode(I.id_pairs()).alias("p")).select("log_id", "p.kind", F.col("p.value").alias("id"))
+    hits = lookup_join(each, listed.select("id").distinct(), "id", "inner", heavy_keys(each, "id"))
+    marked = records.join(hits.groupBy("log_id").agg(F.collect_set("kind").alias("_listed")), "log_id", "left")
+    kept = {c: F.when(~F.coalesce(F.array_contains("_listed", c), F.lit(False)), F.col(c)) for c in I.ID_COLUMNS}
+    return marked.withColumns(kept).select(*records.columns)

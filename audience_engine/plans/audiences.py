@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions import ids as I
-from audience_engine.functions.dates import utc_day
 from audience_engine.operators import audiences as A
-from audience_engine.plans.reports import DailyReport, run_daily_reports
+from audience_engine.plans.reports import DailyReport, run_reports_of_period
 from audience_engine.session import checkpoint_dir, work_dir
-from audience_engine.sources.tables import log_records, read_dated_report, read_table, require_table
+from audience_engine.sources.tables import log_records, read_dated_report, read_table, require_table, schema_from_ddl
 
 AD_COLUMNS = ("requestmode", "iseffective", "adorderid")
 
@@ -44,9 +43,9 @@ def lookalike_audience(spark: SparkSession, data_dir: str, orders: Sequence[int]
     return A.lookalikes(_records(spark, data_dir, AD_COLUMNS), require_table(spark, data_dir, "profile_history"), orders)
 
 
-def app_delivery(records: DataFrame) -> DataFrame:
+def app_delivery(records: DataFrame, dims: Sequence[str] = ("appname",)) -> DataFrame:
     """Per publishing app: ads shown, clicks and distinct devices shown to."""
-    return records.groupBy("appname").agg(
+    return records.groupBy(*dims).agg(
         F.count_if(A.is_show()).alias("ad_show_cnt"), F.count_if(A.is_click()).alias("ad_click_cnt"),
         F.count_distinct(F.when(A.is_show(), I.main_id())).alias("devices"))
 
@@ -59,10 +58,8 @@ def app_delivery_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """The app report of every date in the log, declared like a user's own and stored by the daily job."""
     schema = f"report_date date, {APP_REPORT.schema}"
     log = read_table(spark, data_dir, "adlog")
-    days = [] if log is None else [str(r["day"]) for r in log.select(utc_day("ts").alias("day")).distinct().orderBy("day").collect()]
-    if not days:
+    paths = run_reports_of_period(spark, log, out_dir or work_dir(spark, "app_delivery"), reports=[APP_REPORT])
+    if not paths:
         return spark.createDataFrame([], schema)
-    out_dir = out_dir or work_dir(spark, "app_delivery")
-    for day in days:
-        path = run_daily_reports(spark, log, out_dir, day, [APP_REPORT])[APP_REPORT.name]
-    return read_dated_report(spark, path).select("report_date", *[c.split()[0] for c in APP_REPORT.schema.split(", ")])
+    stored = read_dated_report(spark, paths[APP_REPORT.name], schema=schema_from_ddl(schema))
+    return stored.select("report_date", *[c.split()[0] for c in APP_REPORT.schema.split(", ")])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.operators import geo as G
-from audience_engine.session import work_dir
+from audience_engine.session import checkpoint_dir, work_dir
 from audience_engine.sources.tables import KeyedTable, log_records, read_table, require_table
 
 GEO_COLUMNS = ("longitude", "latitude")
@@ -130,3 +130,44 @@ def upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = G.build_area_dictionary(_raw_points(spark, data_dir), require_table(spark, data_dir, "geo_responses"))
     table.upsert(fresh)
     return table.read()
+
+
+def nearest_business_areas(spark: SparkSession, data_dir: str, metres: float = 1000.0) -> DataFrame:
+    """Every record's business areas: those of its own cell if resolved, else of the nearest resolved cell around."""
+    checkpoint_dir(spark)
+    return G.nearest_business_areas(_log(spark, data_dir), require_table(spark, data_dir, "area_dict"), metres)
+
+
+def geocode_cells(spark: SparkSession, dictionary: KeyedTable, queue: KeyedTable, log: DataFrame, geocoder: G.Geocoder) -> None:
+    """Call the geocoder for the log's unresolved cells until each is answered or given up; then update the dictionary.
+
+    ``queue`` keeps each cell's calls and answer.  Cells that are in it keep
+    their calls, so a run that was stopped goes on where it was.
+    """
+    known = dictionary.read()
+    todo = G.find_unresolved_cells(log, known.select(F.col(G.CELL).alias("geo_hash"), "area"))
+    new = todo.select(G.CELL, "longitude", "latitude", F.lit(0).cast("long").alias("calls"), F.lit(None).cast("string").alias("area"),
+                      F.lit(True).alias("waits"))
+    queued = queue.read()
+    queue.upsert(new if queued is None else new.join(queued, G.CELL, "left_anti"))
+    while G.call_waiting_cells(queue, geocoder):
+        pass
+    answered = queue.read().where("area IS NOT NULL").select(G.CELL, "area")
+    dictionary.upsert(answered.join(known.where("area IS NOT NULL"), G.CELL, "left_anti"))
+
+
+def geocode_with_retries(spark: SparkSession, data_dir: str, geocoder: G.Geocoder | None = None, queue_path: str | None = None,
+                         dictionary_path: str | None = None) -> DataFrame:
+    """Every cell that the dictionary couldn't answer, with the calls made for it and its business areas.
+
+    The default geocoder plays back the stored responses.  ``queue_path`` and
+    ``dictionary_path`` name the tables that a later run goes on with.
+    """
+    checkpoint_dir(spark)
+    dictionary = KeyedTable(spark, dictionary_path or work_dir(spark, "area_dictionary"), [G.CELL], check=True)
+    if dictionary.current_version() is None:
+        dictionary.replace(require_table(spark, data_dir, "area_dict").select(F.col("geo_hash").alias(G.CELL), "area"))
+    queue = KeyedTable(spark, queue_path or work_dir(spark, "geocoder_calls"), [G.CELL], check=True)
+    geocode_cells(spark, dictionary, queue, _raw_points(spark, data_dir),
+                  geocoder or G.stored_geocoder(require_table(spark, data_dir, "geo_responses")))
+    return queue.read().select(G.CELL, "calls", "area")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audience_engine.functions import ids as I
 from audience_engine.operators import identity as ID
@@ -115,9 +116,15 @@ def _store_profiles(spark: SparkSession, name: str, profiles: DataFrame) -> Data
     return table.read()
 
 
-def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One stored profile per person, keyed by mainId."""
-    profiles = PR.build_profiles(_records(spark, data_dir, TAGGING), _area(spark, data_dir))
+def build_profiles(spark: SparkSession, data_dir: str, hubs_path: str | None = None) -> DataFrame:
+    """One stored profile per person, keyed by mainId.
+
+    ``hubs_path`` names a table of ids to ignore, as ``people_without_hub_ids`` stores it.
+    """
+    records = _records(spark, data_dir, TAGGING)
+    if hubs_path is not None:
+        records = ID.without_listed_ids(records, KeyedTable(spark, hubs_path, ["id"]).read())
+    profiles = PR.build_profiles(records, _area(spark, data_dir))
     return _store_profiles(spark, "profiles", profiles)
 
 
@@ -126,3 +133,21 @@ def build_profiles_ignoring_placeholders(spark: SparkSession, data_dir: str) ->
     profiles = PR.build_profiles(_records(spark, data_dir, TAGGING), _area(spark, data_dir),
                                  ignore=I.PLACEHOLDER_IDS)
     return _store_profiles(spark, "profiles", profiles)
+
+
+def people_without_hub_ids(spark: SparkSession, data_dir: str, hubs_path: str | None = None, limit: int = 10) -> DataFrame:
+    """Every id value with its person, where ids shared by many strangers (hubs) link nobody.
+
+    Hubs are found in the log itself (see ``operators.identity.hub_ids``) and
+    stored as a table at ``hubs_path``, which ``build_profiles`` can take.
+    """
+    records = _records(spark, data_dir, ID_ONLY)
+    sets = ID.record_id_sets(records).select("id_set").distinct().checkpoint()
+    table = KeyedTable(spark, hubs_path or work_dir(spark, "hub_ids"), ["id"], check=True)
+    table.replace(ID.hub_ids(sets, limit))
+    hubs = table.read()
+    rest = ID.split_sets(sets, hubs).where(F.size("others") > 0).select(F.col("others").alias("id_set")).distinct()
+    labels = ID.id_components(rest).checkpoint()
+    people = ID.device_to_person(labels, ID.component_names(ID.id_occurrences(records), labels))
+    return people.select("id", F.lit(False).alias("hub"), "mainId").unionByName(
+        hubs.select("id", F.lit(True).alias("hub"), F.lit(None).cast("string").alias("mainId")))
