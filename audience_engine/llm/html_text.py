@@ -1,7 +1,7 @@
 """Main text of web pages by minimum-cut labelling.
 
 A page is a list of text blocks.  A small linear classifier of tags, class
-names and link density gives each block a cost for either label; these are the
+names, length and link density gives each block a cost for either label; these are the
 capacities from the source (content) and to the sink (boilerplate).  Blocks
 that follow each other, or share a parent element, are tied by smoothness
 edges.  The minimum cut is the cheapest labelling of the whole page, so that
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +27,8 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)(?=[\s/>])"
     # A self-closed element holds nothing; a slash that ends an unquoted value doesn't close.
     r"""(?:(?:\s++[^\s=>"'/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+)*+\s*+/>|[^>]*>.*?(?:</\1\s*>|\Z))"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
+    # Quotes count after an equals sign only, as in <p title=it's>.
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>|<[!?][^>]*>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 # Elements that stand inside a line of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -45,14 +46,20 @@ BOILERPLATE_NAMES = set(
     "disqus footer form login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 CONTENT_NAMES = set("article articlebody content entry main post story".split())
-# Costs: of a boilerplate element around a block, of a content element, of links, and for plain text.
-WEIGHTS = {"boilerplate": -12.0, "content": 5.0, "links": -4.0, "plain": 0.5}
+# Costs: of a boilerplate element around a block, of a content element, of links, for plain text, and for a long text.
+WEIGHTS = {"boilerplate": -12.0, "content": 5.0, "links": -4.0, "plain": 0.5, "prose": 6.0}
+# Characters outside links that make a text long; shorter ones count in proportion.
+LONG_TEXT = 1000
 ADJACENT, SAME_PARENT = 0.3, 1.0
 SPACES = re.compile(r"\s+")
 
 
 def element_names(attributes: str) -> set[str] | None:
-    """The words in an element's class, id and role; None for a hidden element."""
+    """The names in an element's class, id and role; None for a hidden element.
+
+    Of a compound like site-footer, "-footer" is listed too: its last word
+    tells what the element is, the others tell of what kind (share-price).
+    """
     names: set[str] = set()
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         value = value.strip("\"'").lower()
@@ -60,7 +67,8 @@ def element_names(attributes: str) -> set[str] | None:
                 name.lower() == "style" and "display:none" in value.replace(" ", "")):
             return None
         if name.lower() != "style":
-            names.update(re.split(r"[^a-z]+", value))
+            names.update(value.split())
+            names.update("-" + re.split("[-_]+", name)[-1] for name in value.split() if re.search("[-_]", name))
     return names
 
 
@@ -69,9 +77,13 @@ def element_score(tag: str, names: set[str] | None, inside: float) -> float:
     if tag in PAGE_TAGS:
         return 0.0
     # The heading of an article may stand in a header element of its own.
-    if names is None or names & BOILERPLATE_NAMES or tag in BOILERPLATE_TAGS and not (tag == "header" and inside > 0):
+    if names is None or tag in BOILERPLATE_TAGS and not (tag == "header" and inside > 0):
+        return WEIGHTS["boilerplate"]
+    # Blog software lists an article's topics and settings in its class, as in category-social.
+    words = names if tag in CONTENT_TAGS else names | {name[1:] for name in names if name[0] == "-"}
+    if words & BOILERPLATE_NAMES:
         return WEIGHTS["boilerplate"]
-    return WEIGHTS["content"] if tag in CONTENT_TAGS or names & CONTENT_NAMES else 0.0
+    return WEIGHTS["content"] if tag in CONTENT_TAGS or words & CONTENT_NAMES else 0.0
 
 
 def article_of(elements: list[tuple[str, set[str] | None, int]], sizes: list[int]) -> int:
@@ -118,7 +130,9 @@ def element_scores(elements: list[tuple[str, set[str] | None, int]], sizes: list
 def text_blocks(page: str) -> list[tuple[str, float, int]]:
     """(text, content score, parent element) of each block in page order."""
     blocks, text, linked, at = [], [], 0, 0
-    elements, sizes, stack = [("", set(), 0)], [0], [("", 0)]
+    elements, sizes, stack, opened = [("", set(), 0)], [0], [("", 0)], Counter()
+    # A tag that never ends goes to the end of the page.
+    page += ">"
 
     def flush() -> None:
         nonlocal linked
@@ -148,21 +162,28 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
         elif tag == "br":
             text.append(" ")
         if token[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            # An end tag without an open element says nothing.
+            while opened[tag] and stack[-1][0] != tag:
+                opened[stack.pop()[0]] -= 1
+            if opened[tag]:
+                opened[stack.pop()[0]] -= 1
         elif tag not in VOID:
             if tag not in INLINE:
                 # A block ends inline elements left open, and its unclosed predecessor.
                 while stack[-1][0] in INLINE or stack[-1][0] == "p" or tag in SIBLINGS and stack[-1][0] == tag:
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
             elements.append((tag, element_names(token[4]), stack[-1][1]))
             sizes.append(0)
             stack.append((tag, len(elements) - 1))
-    add(page[at:])
+            opened[tag] += 1
+    add(page[at:-1])
     flush()
     scores = element_scores(elements, sizes)
-    return [(whole, scores[k] + WEIGHTS["plain"] + WEIGHTS["links"] * share, parent) for whole, share, k, parent in blocks]
+
+    def said(whole: str, share: float) -> float:
+        return WEIGHTS["plain"] + WEIGHTS["links"] * share + WEIGHTS["prose"] * min(len(whole) * (1 - share) / LONG_TEXT, 1.0)
+
+    return [(whole, scores[k] + said(whole, share), parent) for whole, share, k, parent in blocks]
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
