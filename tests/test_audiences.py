@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from audience_engine.functions.ids import HIDDEN_IDS
 from audience_engine.plans import audiences as P
 from audience_engine.plans import geo, history
+from audience_engine.plans.reports import run_daily_reports
 from audience_engine.session import work_dir
 from audience_engine.sources.tables import SchemaMismatch
 from tests import brute
@@ -108,7 +109,7 @@ def test_report_declared_by_a_user(spark, sf_small, log):
     day = "2026-11-05"
     records = spark.read.parquet(f"{sf_small}/adlog.parquet")
     out = work_dir(spark, "own-report")
-    path = P.run_daily_reports(spark, records, out, day, [P.APP_REPORT])[P.APP_REPORT.name]
+    path = run_daily_reports(spark, records, out, day, [P.APP_REPORT])[P.APP_REPORT.name]
     want = defaultdict(lambda: [0, 0, set()])
     for r, *_ in log:
         if str(r["ts"].date()) == day and r["appname"] is not None:
@@ -120,7 +121,7 @@ def test_report_declared_by_a_user(spark, sf_small, log):
     assert got == {app: (s, c, len(d)) for app, (s, c, d) in want.items()}
     wrong = P.DailyReport("wrong", P.app_delivery, ("appname",), P.APP_REPORT.columns, "appname string, ad_show_cnt string")
     with pytest.raises(SchemaMismatch):
-        P.run_daily_reports(spark, records, out, day, [wrong])
+        run_daily_reports(spark, records, out, day, [wrong])
 
 
 def test_dictionary_is_built_then_updated(spark, sf_small):
