@@ -174,7 +174,7 @@ def links_between_classes(members: DataFrame, texts: DataFrame, threshold: float
     the band that have another class.  Blocks of texts meet in one task each,
     so that no row is made per pair.
     """
-    needed = members.select("id").distinct().hint("shuffle_hash")
+    needed = members.select("id").distinct()
     runs = texts.join(needed, "id", "left_semi").select("id", "text").mapInArrow(list_runs, "id long, runs array<long>").checkpoint()
     members = members.join(runs.select("id", F.size("runs").alias("size")), "id")
     stray = F.col("class") != F.col("head")
@@ -194,8 +194,6 @@ def links_between_classes(members: DataFrame, texts: DataFrame, threshold: float
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Of the pairs (a, b) of text ids, those whose texts are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = texts.join(needed.hint("shuffle_hash"), "id", "left_semi").checkpoint()
     joined = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
                    .join(texts.select(F.col("id").alias("a"), F.col("text").alias("one")), "a"))
     return (joined.select("a", "b", "one", "other").mapInArrow(overlaps, "a long, b long, similarity double")
@@ -230,20 +228,22 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("id", F.xxhash64("text"))
     signed = rows.select("id", "text").mapInArrow(sign, "id long, bands array<long>, full boolean").checkpoint()
     names = rows.groupBy("id").agg(F.min("doc_id").alias("name")).checkpoint()
-    one_each = rows.join(names.select(F.col("id").alias("i"), "name"),
-                         (F.col("id") == F.col("i")) & F.col("doc_id").eqNullSafe(F.col("name")), "left_semi")
     members = band_members(signed)
+    # Only texts that share a band with another are compared; they are stored once, one row of each.
+    asked = names.join(members.select("id").distinct(), "id", "left_semi").select(F.col("id").alias("i"), "name")
+    texts = (rows.join(asked, (F.col("id") == F.col("i")) & F.col("doc_id").eqNullSafe(F.col("name")), "left_semi")
+                 .select("id", "text").checkpoint())
     leaders = members.groupBy("band").agg(F.max(F.struct("weight", "id")).alias("top"))
     led = members.join(leaders, "band").select("top", F.col("id").alias("b")).where("top.id != b").distinct().checkpoint()
     strongest = led.groupBy("b").agg(F.max("top").alias("top"))
-    links = similar_pairs(strongest.select(F.col("top.id").alias("a"), "b"), one_each, threshold)
+    links = similar_pairs(strongest.select(F.col("top.id").alias("a"), "b"), texts, threshold)
     classes = connected_components(links, src="a", dst="b").checkpoint()
     # Most texts now share a class with all of their leaders: only the other pairs are left to compare.
     label_a, label_b = (classes.select(F.col("id").alias(x), F.col("component").alias(f"class_{x}")) for x in "ab")
     apart = (led.select(F.col("top.id").alias("a"), "b").join(label_a, "a", "left").join(label_b, "b", "left")
                 .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
                 .join(strongest.select(F.col("top.id").alias("a"), "b"), ["a", "b"], "left_anti"))
-    links = links.union(similar_pairs(apart, one_each, threshold))
+    links = links.union(similar_pairs(apart, texts, threshold))
     classes = connected_components(links, src="a", dst="b").checkpoint()
 
     labels = classes.select("id", "component")
@@ -253,7 +253,7 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     asked = grouped.where("id != leader").select("band", "id", "class")
     mixed = (asked.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
                   .where("low < high").select("band"))
-    more = links_between_classes(asked.join(mixed, "band").join(heads, "band").checkpoint(), one_each, threshold)
+    more = links_between_classes(asked.join(mixed, "band").join(heads, "band").checkpoint(), texts, threshold)
     if not more.isEmpty():
         classes = connected_components(links.union(more), src="a", dst="b").checkpoint()
     found = (rows.select("doc_id", "id").join(classes.select("id", "component"), "id", "left")
