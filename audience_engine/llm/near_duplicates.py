@@ -219,10 +219,9 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     is none.  Equal texts are always in one class, also texts without words
     (null counts as empty).  Rows repeat as they come.
 
-    In each band the text that shares most bands with others leads.  A text is
-    compared with the strongest of its bands' leaders, then with those still in
-    another class.  What that leaves in another class than its band's leader is
-    compared with every text of the band outside its class.
+    In each band the text that shares most bands with others leads and is
+    compared with all.  What that leaves in another class than its band's
+    leader is then compared with every text of the band outside its class.
     """
     checkpoint_dir(documents.sparkSession)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("id", F.xxhash64("text"))
@@ -234,16 +233,8 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     texts = (rows.join(asked, (F.col("id") == F.col("i")) & F.col("doc_id").eqNullSafe(F.col("name")), "left_semi")
                  .select("id", "text").checkpoint())
     leaders = members.groupBy("band").agg(F.max(F.struct("weight", "id")).alias("top"))
-    led = members.join(leaders, "band").select("top", F.col("id").alias("b")).where("top.id != b").distinct().checkpoint()
-    strongest = led.groupBy("b").agg(F.max("top").alias("top"))
-    links = similar_pairs(strongest.select(F.col("top.id").alias("a"), "b"), texts, threshold)
-    classes = connected_components(links, src="a", dst="b").checkpoint()
-    # Most texts now share a class with all of their leaders: only the other pairs are left to compare.
-    label_a, label_b = (classes.select(F.col("id").alias(x), F.col("component").alias(f"class_{x}")) for x in "ab")
-    apart = (led.select(F.col("top.id").alias("a"), "b").join(label_a, "a", "left").join(label_b, "b", "left")
-                .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-                .join(strongest.select(F.col("top.id").alias("a"), "b"), ["a", "b"], "left_anti"))
-    links = links.union(similar_pairs(apart, texts, threshold))
+    led = members.join(leaders, "band").select("band", F.col("top.id").alias("a"), F.col("id").alias("b")).where("a != b")
+    links = similar_pairs(led.select("a", "b").distinct(), texts, threshold)
     classes = connected_components(links, src="a", dst="b").checkpoint()
 
     labels = classes.select("id", "component")
