@@ -63,9 +63,17 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                           require_table(spark, data_dir, "benchmark"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of the secrets in every document."""
-    found = secret_scan.document_findings(require_table(spark, data_dir, "documents"))
+def document_secrets(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Counts and places of the secrets in every document.
+
+    With ``ledger_path``, scans are stored there, and later runs scan only texts
+    that none before has seen under the same rules.
+    """
+    documents, ledger = require_table(spark, data_dir, "documents"), None
+    if ledger_path is not None:
+        secret_scan.extend_ledger(documents, ledger_path)
+        ledger = secret_scan.read_ledger(spark, ledger_path)
+    found = secret_scan.document_findings(documents, ledger)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda f: f["kind"].isin(*kinds))

@@ -6,7 +6,8 @@ and a document that consists of little else is rejected.
 
 Copies of one long text also share lines, which says nothing about boilerplate.
 So documents that have next to nothing of their own count once for each group of
-near-copies.
+near-copies.  Pages of nothing but menus have little of their own, too; what sets
+them apart is that their shared lines aren't prose.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.llm.words import SPACE, text_bytes, text_pieces, windows, word_hashes
+from audience_engine.llm.words import SPACE, bounded, free_name, text_bytes, text_pieces, windows, word_hashes
+from audience_engine.operators.skew import lookup_join
 from audience_engine.session import checkpoint_dir
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -28,8 +30,13 @@ DIGITS = re.compile(r"\d+")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # A document with a smaller share of words outside frequent lines is a near-copy of others.
 OWN_SHARE = 0.1
+# Prose ends like a sentence or has this many words in a line.
+PROSE_WORDS = 12
+SENTENCE_END = re.compile(r"""[.!?\u2026\u3002\uff01\uff1f]["'\u201d\u2019\u00bb)\]]*\s*$""")
+# A line in so many documents is joined where it is, not in one task.
+HOT_LINE = 100_000
 FACTS = (", ".join(f"{c} long" for c in COUNTS)
-         + ", doc_id long, host string, text_hash long, lines array<long>, line_words array<int>")
+         + ", doc_id long, host string, text_hash long, lines array<long>, line_words array<int>, prose array<boolean>")
 
 
 def line_key(line: str) -> int:
@@ -59,22 +66,34 @@ def text_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def per_text(wanted: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate([[0], np.cumsum(wanted)])[starts])
 
-        again, lines, line_words = [], [], []
+        again, lines, line_words, prose = [], [], [], []
         for text in batch.column("text").to_pylist():
             full = [(line, n) for line in (text or "").split("\n") if (n := len(line.encode().split()))]
             again.append(len(full) - len({line for line, _ in full}))
             keys: dict[int, int] = {}
+            sentences: dict[int, bool] = {}
             for line, n in full:
                 key = line_key(line)
                 keys[key] = keys.get(key, 0) + n
+                sentences[key] = n >= PROSE_WORDS or SENTENCE_END.search(line[-20:]) is not None
             lines.append(list(keys))
             line_words.append(list(keys.values()))
+            prose.append(list(sentences.values()))
         yield pa.RecordBatch.from_arrays(
             [pa.array(x, pa.int64()) for x in (np.diff(first), per_text(~SPACE[data] & (data & 0xC0 != 0x80)),
                                                per_text(SYMBOLS[data]), again, repeated_words(words, first))]
             + [batch.column("doc_id"), batch.column("host"), batch.column("text_hash"),
-               pa.array(lines, pa.list_(pa.int64())), pa.array(line_words, pa.list_(pa.int32()))],
-            [*COUNTS, "doc_id", "host", "text_hash", "lines", "line_words"])
+               pa.array(lines, pa.list_(pa.int64())), pa.array(line_words, pa.list_(pa.int32())),
+               pa.array(prose, pa.list_(pa.bool_()))],
+            [*COUNTS, "doc_id", "host", "text_hash", "lines", "line_words", "prose"])
+
+
+def with_line_facts(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """The lines that ``table`` has, with its columns; lines of very many documents stay where they are."""
+    table = table.checkpoint()
+    hot = table.where(F.col("documents") >= HOT_LINE).orderBy(F.desc("documents")).limit(10_000)
+    small = bounded(table)
+    return lines.join(small, "line") if small is not table else lookup_join(lines, table, "line", "inner", hot)
 
 
 def judge_documents(documents: DataFrame, host: str = "source", max_documents: int = 30,
@@ -84,8 +103,9 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
     ``documents`` has doc_id, text and a host column.  A line of at least
     ``min_line_words`` words that occurs in more than ``max_documents``
     documents of its host is boilerplate (``removed_lines`` holds such keys).
-    Near-copies count as one document there: those with less than a tenth of
-    their words outside such lines, and the same rarest one among these.
+    Near-copies count as one document there: those with the same rarest one
+    among these lines and nothing else, or with less than a tenth of their words
+    elsewhere and prose in most of these lines.
     ``kept`` is false for a text that fails the basic rules (``base_failed``:
     fewer than ``min_words`` words, or over 30 % of them in repeated runs) and
     for one with more than the share ``depleted`` of its words in boilerplate.
@@ -97,20 +117,24 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
                               F.xxhash64("text").alias("text_hash"))
                       .mapInArrow(text_facts, FACTS)
                       .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    lines = (facts.select("row", "host", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-                  .select("row", "host", "n_words", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")))
+    # A line of one host has one key, so that a hot one can be joined by it.
+    lines = (facts.select("row", "host", "n_words", F.explode(F.arrays_zip("lines", "line_words", "prose")).alias("l"))
+                  .select("row", "n_words", F.xxhash64("host", "l.lines").alias("line"), F.col("l.lines").alias("key"),
+                          F.col("l.line_words").alias("words"), "l.prose"))
 
-    common = (lines.where(F.col("words") >= min_line_words).groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    common = (lines.where(F.col("words") >= min_line_words).groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
                    .where(F.col("documents") > max_documents))
-    shared = lines.join(common, ["host", "line"]).checkpoint()
-    near_copy = F.sum("words") > (1 - OWN_SHARE) * F.col("n_words")
+    shared = with_line_facts(lines, common).checkpoint()
+    told = F.sum(F.when(F.col("prose"), F.col("words")).otherwise(0))
+    near_copy = (F.sum("words") == F.col("n_words")) | (
+        (F.sum("words") > (1 - OWN_SHARE) * F.col("n_words")) & (2 * told > F.sum("words")))
     witnesses = shared.groupBy("row", "n_words").agg(
         F.when(near_copy, F.min(F.struct("documents", "line"))["line"]).alias("copied"))
-    seen = shared.join(witnesses.select("row", "copied"), "row").groupBy("host", "line", "copied").agg(F.count(F.lit(1)).alias("n"))
-    boilerplate = (seen.groupBy("host", "line").agg(F.sum(F.when(F.isnull("copied"), F.col("n")).otherwise(1)).alias("witnesses"))
-                       .where(F.col("witnesses") > max_documents).select("host", "line"))
-    removed = (shared.join(boilerplate, ["host", "line"]).groupBy("row")
-                     .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines")))
+    seen = shared.join(witnesses.select("row", "copied"), "row").groupBy("line", "documents", "copied").agg(F.count(F.lit(1)).alias("n"))
+    boilerplate = (seen.groupBy("line", "documents").agg(F.sum(F.when(F.isnull("copied"), F.col("n")).otherwise(1)).alias("witnesses"))
+                       .where(F.col("witnesses") > max_documents).select("line", "documents"))
+    removed = (with_line_facts(shared.drop("documents"), boilerplate).groupBy("row")
+                     .agg(F.sum("words").alias("removed_words"), F.collect_list("key").alias("removed_lines")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (facts.join(removed, "row", "left")
                  .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
@@ -122,17 +146,19 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
 def clean_documents(documents: DataFrame, **limits) -> DataFrame:
     """The documents kept by :func:`judge_documents`, without boilerplate lines.
 
-    Columns stay as they are; ``n_chars``, where present, follows the text.
+    Columns stay as they are, whatever their names; ``n_chars``, where present,
+    follows the text.
     """
+    known, digest, removed = (free_name(documents, name) for name in ("known", "digest", "removed"))
     verdicts = (judge_documents(documents, **limits).where("kept")
-                .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "removed_lines")
-                .dropDuplicates(["__id", "__hash"]))
+                .select(F.col("doc_id").alias(known), F.col("text_hash").alias(digest), F.col("removed_lines").alias(removed))
+                .dropDuplicates([known, digest]))
     schema = documents.schema
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches):
             texts = batch.column("text").to_pylist()
-            for k, gone in enumerate(batch.column("removed_lines").to_pylist()):
+            for k, gone in enumerate(batch.column(removed).to_pylist()):
                 if gone:
                     texts[k] = "\n".join(x for x in texts[k].split("\n") if not x.strip() or line_key(x) not in gone)
             columns = {n: batch.column(n) for n in schema.names} | {"text": pa.array(texts, pa.string())}
@@ -140,5 +166,5 @@ def clean_documents(documents: DataFrame, **limits) -> DataFrame:
                 columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts], pa.int64())
             yield pa.RecordBatch.from_pydict(columns)
 
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
-    return documents.join(verdicts, same).select(*schema.names, "removed_lines").mapInArrow(strip, schema)
+    same = F.col("doc_id").eqNullSafe(F.col(known)) & (F.xxhash64("text") == F.col(digest))
+    return documents.join(verdicts, same).drop(known, digest).mapInArrow(strip, schema)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.llm.words import mix, text_bytes, text_pieces, windows, word_hashes
+from audience_engine.llm.words import free_name, mix, text_bytes, text_pieces, windows, word_hashes
 from audience_engine.operators.graph import connected_components
 from audience_engine.session import checkpoint_dir
 
@@ -256,13 +256,17 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
 
 
 def drop_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One document of each class of near-duplicates: that with the smallest doc_id, if any has one."""
+    """One document of each class of near-duplicates: that with the smallest doc_id, if any has one.
+
+    Columns stay as they are, whatever their names.
+    """
+    known, digest = free_name(documents, "known"), free_name(documents, "digest")
     classes = duplicate_classes(documents, threshold).groupBy("class_id", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
     first = (classes.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "rows")).alias("first"))
-                    .select(F.col("first.doc_id").alias("__id"), F.col("first.text_hash").alias("__hash"), "first.rows").checkpoint())
+                    .select(F.col("first.doc_id").alias(known), F.col("first.text_hash").alias(digest), "first.rows").checkpoint())
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    same = (text_hash == F.col("__hash")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+    same = (text_hash == F.col(digest)) & F.col("doc_id").eqNullSafe(F.col(known))
     once, often = (documents.join(first.where(c).drop("rows"), same, "left_semi") for c in ("rows = 1", "rows > 1"))
     if first.where("rows > 1").isEmpty():
         return once
-    return once.unionByName(often.withColumn("__hash", text_hash).dropDuplicates(["__hash"]).drop("__hash"))
+    return once.unionByName(often.withColumn(digest, text_hash).dropDuplicates([digest]).drop(digest))

@@ -12,11 +12,12 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.llm.words import text_pieces
+from audience_engine.llm.words import free_name, text_pieces
 from audience_engine.session import checkpoint_dir
+from audience_engine.sources.tables import path_exists
 
 # Kind, pattern, the group whose length counts, and the least length; case matters unless the pattern says otherwise.
 RULES = (
@@ -27,6 +28,7 @@ RULES = (
 )
 RULE_VERSION = "1"
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
+LEDGER = f"blob binary, rule_version string, findings {FINDINGS}"
 COMPILED = [(kind, re.compile(pattern), group, least) for kind, pattern, group, least in RULES]
 # Runs below the least length never count, so this finds the same spans faster.
 COMPILED[2] = ("hex", re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}"), 0, 24)
@@ -58,11 +60,10 @@ def blobs_of(documents: DataFrame) -> DataFrame:
                      .withColumn("blob", F.unhex(F.sha2("text", 256))))
 
 
-def update_ledger(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The ledger (blob, rule_version, findings) with all blobs of these documents scanned.
+def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """New ledger entries (blob, rule_version, findings) for what the ledger lacks under the present rules.
 
-    Only blobs without an entry for the present rules are scanned.  One
-    document stands for each blob; the texts of the others are not looked at.
+    One document stands for each blob; the texts of the others are not looked at.
     """
     checkpoint_dir(documents.sparkSession)
     rows = blobs_of(documents)
@@ -70,13 +71,39 @@ def update_ledger(documents: DataFrame, ledger: DataFrame | None = None) -> Data
     if ledger is not None:
         unseen = unseen.join(ledger.where(F.col("rule_version") == RULE_VERSION), "blob", "left_anti")
     unseen = unseen.select(F.col("blob").alias("b"), "reader").checkpoint()
+    # The addresses of a partition take far less memory than one of its batches of texts.
     once = rows.join(unseen.hint("shuffle_hash"), (F.col("blob") == F.col("b"))
                      & F.col("doc_id").eqNullSafe(F.col("reader")), "left_semi")
-    new = (once.select("blob", "text").mapInArrow(scan, f"blob binary, findings {FINDINGS}")
-               .dropDuplicates(["blob"]).select("blob", F.lit(RULE_VERSION).alias("rule_version"), "findings"))
+    return (once.select("blob", "text").mapInArrow(scan, f"blob binary, findings {FINDINGS}")
+                .dropDuplicates(["blob"]).select("blob", F.lit(RULE_VERSION).alias("rule_version"), "findings"))
+
+
+def update_ledger(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """The ledger with all blobs of these documents scanned."""
+    new = scan_unseen(documents, ledger)
     return (new if ledger is None else ledger.unionByName(new)).checkpoint()
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger stored at ``path``, empty if there is none yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LEDGER)
+    # Two runs at once may have scanned the same blob.
+    return spark.read.schema(LEDGER).parquet(path).dropDuplicates(["blob", "rule_version"])
+
+
+def extend_ledger(documents: DataFrame, path: str) -> int:
+    """Scan what the ledger stored at ``path`` lacks and add it there; returns the number of blobs scanned.
+
+    A run that fails adds nothing, and the next one scans its blobs again.
+    """
+    new = scan_unseen(documents, read_ledger(documents.sparkSession, path)).checkpoint()
+    scanned = new.count()
+    if scanned:
+        new.write.mode("append").parquet(path)
+    return scanned
+
+
 def document_findings(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """(doc_id, blob, findings) for every document, in any version known to the ledger.
 
@@ -89,21 +116,25 @@ def document_findings(documents: DataFrame, ledger: DataFrame | None = None) ->
 
 
 def redact_documents(documents: DataFrame, ledger: DataFrame | None = None, mark: str = "[secret]") -> DataFrame:
-    """The documents with each secret replaced by ``mark``; ``n_chars``, where present, follows."""
+    """The documents with each secret replaced by ``mark``; ``n_chars``, where present, follows.
+
+    The other columns stay as they are, whatever their names.
+    """
+    address, spans, done = (free_name(documents, name) for name in ("address", "spans", "done"))
     found = (update_ledger(documents, ledger).where((F.col("rule_version") == RULE_VERSION) & (F.size("findings") > 0))
-             .select(F.col("blob").alias("__blob"), "findings"))
-    joined = documents.join(found, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)) == F.col("__blob"), "left")
+             .select(F.col("blob").alias(address), F.col("findings").alias(spans)))
+    joined = documents.join(found, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)) == F.col(address), "left")
     # Findings come by start; each adds the text since the last end, and the mark unless it begins inside the last.
     step = F.aggregate(
-        "findings", F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        lambda done, f: F.struct(
-            F.when(f["start"] >= done["end"], F.concat(done["text"], F.substring(
-                F.col("text"), done["end"] + 1, f["start"] - done["end"]), F.lit(mark)))
-             .otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], f["end"]).alias("end")))
-    joined = joined.withColumn("__done", F.when(F.col("findings").isNotNull(), step))
-    clean = F.when(F.col("__done").isNull(), F.col("text")).otherwise(
-        F.concat("__done.text", F.expr("substring(text, __done.end + 1)")))
+        spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
+        lambda so_far, f: F.struct(
+            F.when(f["start"] >= so_far["end"], F.concat(so_far["text"], F.substring(
+                F.col("text"), so_far["end"] + 1, f["start"] - so_far["end"]), F.lit(mark)))
+             .otherwise(so_far["text"]).alias("text"),
+            F.greatest(so_far["end"], f["end"]).alias("end")))
+    joined = joined.withColumn(done, F.when(F.col(spans).isNotNull(), step))
+    clean = F.when(F.col(done).isNull(), F.col("text")).otherwise(
+        F.concat(F.col(done)["text"], F.substring(F.col("text"), F.col(done)["end"] + 1, F.length("text"))))
     out = joined.withColumn("text", clean)
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))

@@ -78,9 +78,12 @@ def shard_rows(rows: DataFrame, keys: list[str], shards: int, slack: float = 0.0
     Rows are placed by the hash of all ``keys``.  Null keys are ordinary values;
     repeated rows count each and may fall into neighbouring shards.  An empty
     table gives an empty result.  Repeated rows are counted before the shuffle,
-    so that one value in many rows is no burden to a task.
+    so that one value in many rows is no burden to a task.  Keys may have any name
+    but ``shard`` and ``slot``.
     """
     checkpoint_dir(rows.sparkSession)
+    named, keys = keys, [f"key{k}" for k in range(len(keys))]
+    rows = rows.select(*[F.col(name).alias(key) for name, key in zip(named, keys)])
     place = F.shiftrightunsigned(F.xxhash64(*keys), 64 - CELLS.bit_length() + 1).cast("int")
     counted = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
                    .withColumn("__cell", place).checkpoint())
@@ -99,4 +102,4 @@ def shard_rows(rows: DataFrame, keys: list[str], shards: int, slack: float = 0.0
     parts = pieces.withColumn("part", F.explode(F.expr(f"sequence(first, end - 1, {CHUNK}L)")))
     each = F.explode(F.expr(f"sequence(part, least(end, part + {CHUNK}L) - 1)"))
     return (parts.withColumn("rank", each)
-                 .select(*keys, "shard", (F.col("slot") + F.col("rank") - F.col("start")).alias("slot")))
+                 .select(*[F.col(key).alias(name) for name, key in zip(named, keys)], "shard", (F.col("slot") + F.col("rank") - F.col("start")).alias("slot")))

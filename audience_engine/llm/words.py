@@ -1,4 +1,4 @@
-"""Words of whole batches of texts, hashed with array operations.
+"""Words of whole batches of texts, hashed with array operations, and small helpers for tables.
 
 A word is a run of bytes other than the six ASCII white-space characters.
 Hashing works on the UTF-8 bytes of many texts at once, so no Python object
@@ -12,11 +12,27 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PIECE_BYTES = 4 << 20
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded(table: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The table, marked for broadcast if it has few enough (short) rows."""
+    return F.broadcast(table) if table.count() <= limit else table
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """The name, lengthened until the table has no column of that name in any case."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def mix(x: np.ndarray) -> np.ndarray:
