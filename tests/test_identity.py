@@ -208,3 +208,30 @@ def test_disjoint_stars_need_no_rounds(spark):
     edges = [(1, 2), (1, 3), (10, 11), (20, 21), (20, 22), (20, 23)]
     df = spark.createDataFrame(edges, "src long, dst long")
     assert dict(connected_components(df).collect()) == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 20: 20, 21: 20, 22: 20, 23: 20}
+
+
+def test_tags_are_summed_where_a_persons_records_meet(spark, odd_dir):
+    """Records travel to their person once; single tags are not shuffled again."""
+    from audience_engine.operators import history as H
+    from audience_engine.operators import profiles as PR
+    from audience_engine.sources.tables import log_records
+    log, areas, stored = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("adlog", "area_dict", "profile_history"))
+    records = log_records(log, P.TAGGING)
+    for df in (PR.build_profiles(records, areas), PR.merge_tags(records, areas), H.merge_history(stored, records, areas, 0.9)):
+        plan = df._jdf.queryExecution().toString()
+        shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not [line for line in shuffles if "tag#" in line]
+
+
+def test_heavy_keys_are_summed_and_looked_up_like_others(spark, monkeypatch):
+    from audience_engine.operators import skew
+    rows = [(f"k{i % 7 if i % 2 else 0}", i) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    least = {k: min(v for key, v in rows if key == k) for k, _ in rows}
+    total = {k: sum(v for key, v in rows if key == k) for k, _ in rows}
+    split = skew.heavy_keys
+    monkeypatch.setattr(skew, "heavy_keys", lambda df, key: split(df, key, min_rows=50))
+    got = skew.with_smallest(df, "k", m=F.col("v")).collect()
+    assert sorted((r["k"], r["v"]) for r in got) == sorted(rows) and all(r["m"] == least[r["k"]] for r in got)
+    sums = skew.by_key(df, "k", skew.heavy_keys(df, "k"), lambda part: part.groupBy("k").agg(F.sum("v")))
+    assert dict(sums.collect()) == total
