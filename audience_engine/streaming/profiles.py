@@ -28,9 +28,9 @@ from audience_engine.functions.dates import utc_day
 from audience_engine.functions.tags import format_weighted_tags
 from audience_engine.operators import identity as ID
 from audience_engine.operators.graph import connected_components
-from audience_engine.operators.skew import fits_broadcast
-from audience_engine.operators.tagging import record_tags, with_area_column
-from audience_engine.sources.tables import _fs, list_children, path_exists
+from audience_engine.operators.skew import by_key, fits_broadcast, heavy_keys, with_smallest
+from audience_engine.operators.tagging import TAG_COLUMNS, record_tags, with_area_column
+from audience_engine.sources.tables import _fs, list_children, log_records, path_exists
 from audience_engine.streaming.jobs import _start
 from audience_engine.streaming.source import check_batch_files, log_stream
 
@@ -126,26 +126,33 @@ def apply_batch(spark: SparkSession, state: ProfileState, epoch: int, records: D
     if state.has_epoch(epoch):
         return
     base = with_area_column(records, area_dict)
-    units = (base.select(ID.id_set().alias("id_set"), I.id_pairs().alias("ids"), record_tags().alias("tags"))
-                 .where(F.size("id_set") > 0)
-                 .checkpoint(eager=True))
-    sets = units.select("id_set").distinct()
-    batch_ids = sets.select(F.explode("id_set").alias("id")).distinct()
+    units = ID.numbered(base.select(I.id_pairs().alias("ids"), record_tags().alias("tags")).where(F.size("ids") > 0))
+    members = units.select("unit", F.explode(F.array_distinct("ids.value")).alias("id"))
+    batch_ids = members.select("id").distinct()
     known = _remap(state.table("labels").join(batch_ids, "id"), state.merged()).checkpoint()
-    edges = ID.star_edges(sets).unionByName(known.select(F.col("id").alias("src"), F.col("component").alias("dst")))
-    vertices = batch_ids.unionByName(known.select(F.col("component").alias("id")))
-    small = connected_components(edges, vertices).checkpoint(eager=True)
-
-    names = (units.select(F.explode("ids").alias("p"))
-                  .select(F.struct(I.kind_rank(F.col("p.kind")).alias("r"), F.col("p.value").alias("value"),
-                                   F.col("p.kind").alias("kind")).alias("o"), F.col("p.value").alias("id"))
-                  .distinct().join(small, "id").groupBy("component").agg(F.min("o").alias("o")))
-    tags = (units.select(F.col("id_set")[0].alias("id"), F.explode("tags").alias("tag"))
-                 .groupBy("id", "tag").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-                 .join(small, "id").groupBy("component", "tag").agg(F.sum("weight").alias("weight")))
-    merges = (small.join(known.select(F.col("component").alias("id")).distinct(), "id")
-                   .select(F.col("id").alias("old"), F.col("component").alias("new")).where("old != new"))
-    labels = small.join(known, "id", "left_anti").join(batch_ids, "id", "left_semi").select("id", "component")
+    # A known person joins in as a unit of their name and their ids in this batch.
+    persons = known.select("component").distinct().withColumn("unit", -1 - F.monotonically_increasing_id()).checkpoint()
+    held = persons.join(known, "component").select("unit", "id").unionByName(
+        persons.select("unit", F.col("component").alias("id"))).distinct()
+    ids, people = ID.people_of(members.unionByName(held))
+    ids = with_smallest(ids, "person", component=F.col("id")).checkpoint()
+    names_of = ids.where("id = component").select("person", "component")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        named = rows.groupBy("person").agg(F.min("name").alias("o"))
+        tags = (rows.select("person", F.explode("tags").alias("tag"))
+                    .groupBy("person", "tag").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+                    .groupBy("person").agg(F.collect_list(F.struct("tag", "weight")).alias("tags")))
+        return named.join(tags, "person", "left")
+
+    rows = units.select("unit", ID.best_id("ids").alias("name"), "tags").join(people, "unit").drop("unit")
+    added = by_key(rows, "person", heavy_keys(people, "person"), summed).join(names_of, "person").checkpoint()
+    names = added.select("component", F.struct("o.r", "o.value", "o.kind").alias("o"))
+    tags = added.select("component", F.inline("tags"))
+    merges = (ids.join(persons.select(F.col("component").alias("id")), "id")
+                 .select(F.col("id").alias("old"), F.col("component").alias("new")).where("old != new"))
+    labels = (ids.join(known.select("id"), "id", "left_anti").join(batch_ids, "id", "left_semi")
+                 .select("id", "component"))
     state.commit(epoch, labels=labels, merges=merges, names=names, tags=tags)
     if len(state._committed()) > state.sum_up_every:
         state.sum_up()
@@ -158,7 +165,8 @@ def unseen_records(batch: DataFrame, seen_dir: str, epoch: int) -> DataFrame:
     records.  Copies share their event time; only the batch's days are read.
     """
     spark = batch.sparkSession
-    records = batch.dropDuplicates(["log_id"]).withColumn("_day", utc_day("ts"))
+    columns = ("ts", *TAG_COLUMNS, *I.ID_COLUMNS)
+    records = log_records(batch, [c for c in columns if c in batch.columns]).withColumn("_day", utc_day("ts"))
     if path_exists(spark, seen_dir):
         days = [r["_day"] for r in records.select("_day").distinct().collect()]
         seen = spark.read.schema("log_id long, epoch long, _day date").parquet(seen_dir)
