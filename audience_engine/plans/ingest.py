@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.dates import utc_day
@@ -32,27 +32,23 @@ def load_log(spark: SparkSession, delivered: DataFrame, table_dir: str) -> int:
     already stored are never rewritten, so reruns add nothing.
     """
     check_files(spark, delivered.inputFiles(), ADLOG_SCHEMA)
-    checked = check_schema(delivered, ADLOG_SCHEMA)
-    batch = checked.dropDuplicates(["log_id"]).withColumn(DAY, utc_day("ts")).persist()
-    try:
-        days = [r[DAY] for r in batch.select(DAY).distinct().collect()]
-        if not days:
-            return 0
-        stored = read_log_table(spark, table_dir)
-        fresh = batch
-        if stored is not None:
-            seen = stored.where(F.col(DAY).isin(days)).select(DAY, "log_id")
-            fresh = batch.join(seen, [DAY, "log_id"], "left_anti")
-        fresh = fresh.persist()
-        added = fresh.count()
-        if added:
-            # A few files for each day, not one from every task.
-            buckets = F.pmod(F.hash("log_id"), F.lit(FILES_PER_DAY))
-            fresh.repartition(DAY, buckets).write.mode("append").partitionBy(DAY).parquet(table_dir)
-        fresh.unpersist()
-        return added
-    finally:
-        batch.unpersist()
+    checked = check_schema(delivered, ADLOG_SCHEMA).withColumn(DAY, utc_day("ts"))
+    days = [r[DAY] for r in checked.select(DAY).distinct().collect()]
+    if not days:
+        return 0
+    # A few files for each day, not one from every task.  All copies of a
+    # record meet in one of them, so whole rows are shuffled only once.
+    place = F.pmod(F.hash("log_id"), F.lit(FILES_PER_DAY))
+    keys = [DAY, "_place", "log_id"]
+    fresh = checked.withColumn("_place", place).repartition(DAY, "_place").dropDuplicates(keys)
+    stored = read_log_table(spark, table_dir)
+    if stored is not None:
+        seen = stored.where(F.col(DAY).isin(days)).select(DAY, place.alias("_place"), "log_id")
+        fresh = fresh.join(seen.repartition(DAY, "_place"), keys, "left_anti")
+    added = Observation()
+    (fresh.drop("_place").observe(added, F.count(F.lit(1)).alias("rows"))
+          .write.mode("append").partitionBy(DAY).parquet(table_dir))
+    return added.get["rows"]
 
 
 def ingest_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
