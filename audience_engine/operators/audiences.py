@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from audience_engine.functions import ids as I
 from audience_engine.functions.text import split_tokens
 from audience_engine.operators import identity as ID
 from audience_engine.operators.geo import CELL, assign_geo_cells
@@ -65,20 +66,20 @@ def area_interests(records: DataFrame, area_dict: DataFrame) -> DataFrame:
     ``index`` is the interest's share among the area's visitors over its share
     among all persons.
     """
-    persons = id_persons(records)
-    rows = assign_geo_cells(records).select(F.get(ID.id_set(), F.lit(0)).alias("rep"), CELL, "keywords").where("rep IS NOT NULL").checkpoint()
+    rows = ID.numbered(assign_geo_cells(records).select(I.id_pairs().alias("ids"), CELL, "keywords").where(F.size("ids") > 0))
+    persons = ID.unit_people(rows)
 
     def of_person(column: str) -> DataFrame:
-        seen = rows.select("rep", column).where(F.col(column).isNotNull()).distinct()
-        return with_person(seen, persons).select("component", column).distinct()
+        seen = rows.select("unit", column).where(F.col(column).isNotNull())
+        return seen.join(persons, "unit").select("person", column).distinct()
 
     areas = area_dict.select(F.col("geo_hash").alias(CELL), "area").where("area != ''")
     visits = (lookup_join(of_person(CELL), areas, CELL, "inner")
-              .select("component", F.explode(split_tokens(F.col("area"))).alias("area")).distinct().checkpoint())
+              .select("person", F.explode(split_tokens(F.col("area"))).alias("area")).distinct().checkpoint())
     interests = of_person("keywords").select(
-        "component", F.explode(split_tokens(F.col("keywords"))).alias("interest")).distinct().checkpoint()
-    everyone = persons.agg(F.count_distinct("component").alias("everyone"))
-    return (visits.join(interests, "component").groupBy("area", "interest").agg(F.count(F.lit(1)).alias("people"))
+        "person", F.explode(split_tokens(F.col("keywords"))).alias("interest")).distinct().checkpoint()
+    everyone = persons.agg(F.count_distinct("person").alias("everyone"))
+    return (visits.join(interests, "person").groupBy("area", "interest").agg(F.count(F.lit(1)).alias("people"))
                   .join(visits.groupBy("area").agg(F.count(F.lit(1)).alias("visitors")), "area")
                   .join(interests.groupBy("interest").agg(F.count(F.lit(1)).alias("interested")), "interest")
                   .crossJoin(F.broadcast(everyone))

@@ -17,14 +17,19 @@ AD_COLUMNS = ("requestmode", "iseffective", "adorderid")
 
 
 def _records(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Distinct records without hidden ids, stored once, as the jobs read them several times."""
+    """Distinct records without hidden ids."""
     checkpoint_dir(spark)
-    return I.without_hidden_ids(log_records(require_table(spark, data_dir, "adlog"), (*columns, *I.ID_COLUMNS))).checkpoint()
+    return I.without_hidden_ids(log_records(require_table(spark, data_dir, "adlog"), (*columns, *I.ID_COLUMNS)))
+
+
+def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records' ad columns and ids, stored once for jobs that read them several times."""
+    return _records(spark, data_dir, AD_COLUMNS).checkpoint()
 
 
 def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ad order: shows, clicks, and the people behind them, each counted once for all their devices."""
-    return A.campaign_reach(_records(spark, data_dir, AD_COLUMNS))
+    return A.campaign_reach(_stored_records(spark, data_dir))
 
 
 def area_interest_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +40,12 @@ def area_interest_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored audience tag: shows, clicks and lift among the people who hold it."""
-    return A.tag_response(_records(spark, data_dir, AD_COLUMNS), require_table(spark, data_dir, "profile_history"))
+    return A.tag_response(_stored_records(spark, data_dir), require_table(spark, data_dir, "profile_history"))
 
 
 def lookalike_audience(spark: SparkSession, data_dir: str, orders: Sequence[int] | None = None) -> DataFrame:
     """Stored profiles without a click, scored by how much they resemble those who clicked an advertiser's ads."""
-    return A.lookalikes(_records(spark, data_dir, AD_COLUMNS), require_table(spark, data_dir, "profile_history"), orders)
+    return A.lookalikes(_stored_records(spark, data_dir), require_table(spark, data_dir, "profile_history"), orders)
 
 
 def app_delivery(records: DataFrame, dims: Sequence[str] = ("appname",)) -> DataFrame:

@@ -148,3 +148,9 @@ def test_replay_in_two_runs_equals_one(spark, sf_small):
     version = twice.current_version()
     history.replay_log(spark, twice, log, areas)
     assert twice.current_version() == version
+
+
+def test_interests_of_places_meet_by_a_persons_number(spark, sf_small):
+    """Persons are numbers here: no id text travels with their places and interests."""
+    plan = P.area_interest_index(spark, sf_small)._jdf.queryExecution().toString()
+    assert "hashpartitioning(person#" in plan and "component#" not in plan
