@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from audience_engine.functions.ids import PLACEHOLDER_IDS
+from audience_engine.functions.ids import ID_COLUMNS, PLACEHOLDER_IDS
+from audience_engine.operators import identity as ID
 from audience_engine.operators.graph import connected_components
 from audience_engine.plans import profiles as P
 from audience_engine.plans import result_sql
@@ -235,3 +236,13 @@ def test_heavy_keys_are_summed_and_looked_up_like_others(spark, monkeypatch):
     assert sorted((r["k"], r["v"]) for r in got) == sorted(rows) and all(r["m"] == least[r["k"]] for r in got)
     sums = skew.by_key(df, "k", skew.heavy_keys(df, "k"), lambda part: part.groupBy("k").agg(F.sum("v")))
     assert dict(sums.collect()) == total
+
+
+def test_records_with_the_same_ids_are_one_unit(spark, monkeypatch):
+    columns = ", ".join(f"{c} string" for c in ID_COLUMNS)
+    rows = [(k, *([f"i{k % 2}", None] + [None] * 10)) for k in range(6)]
+    records, units = spark.createDataFrame(rows, f"log_id long, {columns}"), []
+    numbered = ID.numbered
+    monkeypatch.setattr(ID, "numbered", lambda df: units.append(numbered(df)) or units[-1])
+    assert sorted(map(tuple, ID.id_names(records).collect())) == [("i0", "i0"), ("i1", "i1")]
+    assert units[0].count() == 2
