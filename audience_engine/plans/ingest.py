@@ -25,22 +25,30 @@ def read_log_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def load_log(spark: SparkSession, delivered: DataFrame, table_dir: str) -> int:
     """Upsert delivered rows into the log table keyed by ``log_id``; returns rows added.
 
-    The declared schema is checked before anything is written.  The table is
+    The declared schema is checked before anything is written.
+    """
+    check_files(spark, delivered.inputFiles(), ADLOG_SCHEMA)
+    return add_records(spark, check_schema(delivered, ADLOG_SCHEMA), table_dir)
+
+
+def add_records(spark: SparkSession, records: DataFrame, table_dir: str) -> int:
+    """Store the rows whose ``log_id`` isn't there yet, each record once; returns rows added.
+
+    Rows have ``log_id``, ``ts`` and whatever else is to be kept.  The table is
     partitioned by event day; copies of a record share their event time, so
     a repeated delivery can only collide within its own day and the check
     against stored ids reads only the days present in the delivery.  Rows
     already stored are never rewritten, so reruns add nothing.
     """
-    check_files(spark, delivered.inputFiles(), ADLOG_SCHEMA)
-    checked = check_schema(delivered, ADLOG_SCHEMA).withColumn(DAY, utc_day("ts"))
-    days = [r[DAY] for r in checked.select(DAY).distinct().collect()]
+    records = records.withColumn(DAY, utc_day("ts"))
+    days = [r[DAY] for r in records.select(DAY).distinct().collect()]
     if not days:
         return 0
     # A few files for each day, not one from every task.  All copies of a
     # record meet in one of them, so whole rows are shuffled only once.
     place = F.pmod(F.hash("log_id"), F.lit(FILES_PER_DAY))
     keys = [DAY, "_place", "log_id"]
-    fresh = checked.withColumn("_place", place).repartition(DAY, "_place").dropDuplicates(keys)
+    fresh = records.withColumn("_place", place).repartition(DAY, "_place").dropDuplicates(keys)
     stored = read_log_table(spark, table_dir)
     if stored is not None:
         seen = stored.where(F.col(DAY).isin(days)).select(DAY, place.alias("_place"), "log_id")

@@ -11,7 +11,7 @@ kept: a record that arrives days late still counts.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,9 @@ from audience_engine.functions.dates import utc_day
 from audience_engine.operators import geo as G
 from audience_engine.operators import reports as R
 from audience_engine.operators import tagging as TG
-from audience_engine.plans.ingest import load_log, read_log_table
+from audience_engine.plans.ingest import add_records, load_log, read_log_table
 from audience_engine.sources.tables import KeyedTable, path_exists
-from audience_engine.streaming.source import check_batch_files, log_stream
+from audience_engine.streaming.source import FILE_COLUMN, check_batch_files, log_stream
 
 def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
            output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
@@ -55,11 +55,11 @@ def _upsert_handler(table: KeyedTable):
 
 
 def _start_by_day(spark: SparkSession, source_dir: str, table: KeyedTable, checkpoint: str, max_files: int,
-                  available_now: bool, measures: list[Column]) -> StreamingQuery:
+                  available_now: bool, measures: list[Column], columns: Sequence[str] = ()) -> StreamingQuery:
     """Keep measures per (day, region, city) current, whatever order records arrive in.
 
-    The log table beside the result holds each record once.  A batch adds its
-    new records there and recomputes the days it touched, so a replayed batch
+    The log table beside the result holds each record once, with only the
+    ``columns`` that the measures need.  A batch adds its new records there and recomputes the days it touched, so a replayed batch
     changes nothing and no record is too late.
     """
     log_dir = os.path.join(table.root, "_log")
@@ -68,12 +68,13 @@ def _start_by_day(spark: SparkSession, source_dir: str, table: KeyedTable, check
         batch = check_batch_files(batch).persist()
         days = [r["day"] for r in batch.select(utc_day("ts").alias("day")).distinct().collect()]
         if days:
-            load_log(spark, batch, log_dir)
+            add_records(spark, batch, log_dir)
             touched = read_log_table(spark, log_dir).where(F.col("day").isin(days))
             table.upsert(touched.groupBy("day", "region", "city").agg(*measures))
         batch.unpersist()
 
-    return _start(log_stream(spark, source_dir, max_files), checkpoint, handle, available_now=available_now)
+    rows = log_stream(spark, source_dir, max_files).select("log_id", "ts", "region", "city", *columns, FILE_COLUMN)
+    return _start(rows, checkpoint, handle, available_now=available_now)
 
 
 def start_region_counts(spark: SparkSession, source_dir: str, table: KeyedTable, checkpoint: str,
@@ -87,7 +88,7 @@ def start_ads_kpi_by_day(spark: SparkSession, source_dir: str, table: KeyedTable
                          max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """The eleven KPI measures per (day, region, city); rates are applied on read."""
     return _start_by_day(spark, source_dir, table, checkpoint, max_files_per_trigger, available_now,
-                         list(R.kpi_measures()))
+                         list(R.kpi_measures()), R.KPI_COLUMNS)
 
 
 def kpi_report(measures: DataFrame) -> DataFrame:

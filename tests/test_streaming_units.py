@@ -8,8 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from audience_engine.operators.profiles import build_profiles
+from audience_engine.plans.ingest import read_log_table
 from audience_engine.session import work_dir
-from audience_engine.sources.tables import ADLOG_SCHEMA, list_children, log_records
+from audience_engine.sources.tables import ADLOG_SCHEMA, KeyedTable, list_children, log_records
 from audience_engine.streaming import jobs as J
 from audience_engine.streaming import profiles as SP
 from tests.conftest import rows_of
@@ -47,6 +48,19 @@ def test_replayed_epoch_is_not_counted_twice(spark):
     assert got == {"i1": "CNC:2,KWx:2", "i3": "CNC:2,KWy:1,KWz:1"}
 
 
+def test_running_counts_store_only_the_columns_they_need(spark):
+    scratch = work_dir(spark, "by-day")
+    src = os.path.join(scratch, "incoming")
+    t = dt.datetime(2026, 11, 2, 10, tzinfo=UTC)
+    table = KeyedTable(spark, os.path.join(scratch, "counts"), ["day", "region", "city"])
+    for rows in ([(1, t, "i1", "m1", "x", 1, "C"), (1, t, "i1", "m1", "x", 1, "C")],
+                 [(1, t, "i1", "m1", "x", 1, "C"), (2, t, "i2", "m2", "y", 1, "C")]):
+        _log_rows(spark, rows).write.mode("append").parquet(src)
+        J.start_region_counts(spark, src, table, os.path.join(scratch, "ckpt"), 100).awaitTermination()
+    assert [(r["city"], r["count"]) for r in table.read().collect()] == [("C", 2)]
+    assert set(read_log_table(spark, os.path.join(table.root, "_log")).columns) == {"log_id", "ts", "day", "region", "city"}
+
+
 def test_hourly_counts_close_hours_and_drop_later_records(spark):
     scratch = work_dir(spark, "hourly")
     src = os.path.join(scratch, "incoming")
