@@ -172,10 +172,27 @@ class TrieEncoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(spec: str) -> TrieEncoder:
-    """One encoder for all tasks of a worker process, so that words learnt stay known."""
+    """One encoder for all tasks of a worker process, so that its tables are built once."""
     return TrieEncoder(spec)
 
 
+def encode_batches(encoder: TrieEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encode and read back a task's texts.
+
+    The worker process lives on for other steps, so the words learnt, which
+    take hundreds of MB, are forgotten with the task.
+    """
+    try:
+        for batch in text_pieces(batches):
+            ids = encoder.encode(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, encoder.decode(ids)],
+                                             ["doc_id", "token_ids", "decoded"])
+    finally:
+        encoder.chunks = {}
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 def encode_texts(documents: DataFrame, spec: str) -> DataFrame:
     """(doc_id, token_ids, decoded) for each row of (doc_id, text).
 
@@ -186,11 +203,7 @@ def encode_texts(documents: DataFrame, spec: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(spec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(shared.value)
-        for batch in text_pieces(batches):
-            ids = encoder.encode(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, encoder.decode(ids)],
-                                             ["doc_id", "token_ids", "decoded"])
+        yield from encode_batches(shared_encoder(shared.value), batches)
 
     return documents.select("doc_id", "text").mapInArrow(
         encode, "doc_id long, token_ids array<int>, decoded string")

@@ -33,6 +33,8 @@ OWN_SHARE = 0.1
 # Prose ends like a sentence or has this many words in a line.
 PROSE_WORDS = 12
 SENTENCE_END = re.compile(r"""[.!?\u2026\u3002\uff01\uff1f]["'\u201d\u2019\u00bb)\]]*\s*$""")
+# Texts are looked at in pieces of this size; arrays over them take some fifty times as much.
+FACT_BYTES = 1 << 20
 # A line in so many documents is joined where it is, not in one task.
 HOT_LINE = 100_000
 FACTS = (", ".join(f"{c} long" for c in COUNTS)
@@ -59,7 +61,7 @@ def repeated_words(words: np.ndarray, starts: np.ndarray, size: int = 8) -> np.n
 
 
 def text_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_pieces(batches):
+    for batch in text_pieces(batches, piece_bytes=FACT_BYTES):
         data, starts = text_bytes(batch.column("text"))
         words, first = word_hashes(data, starts)
 
