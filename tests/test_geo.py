@@ -141,6 +141,22 @@ def test_heavy_cell_split_keeps_every_row(spark, sf_small):
         assert rows_of(plain) == rows_of(split)
 
 
+def test_records_stay_in_place_for_a_dictionary_above_the_threshold(spark, sf_small):
+    from audience_engine.operators import geo as G
+    from audience_engine.operators.skew import estimated_bytes
+    log = spark.read.parquet(f"{sf_small}/adlog.parquet")
+    area = spark.read.parquet(f"{sf_small}/area_dict.parquet")
+    want = rows_of(G.attach_business_areas(log, area).select("log_id", "geoHash", "area"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(estimated_bytes(area) // 10))
+    try:
+        attached = G.attach_business_areas(log, area).select("log_id", "geoHash", "area")
+        assert "hashpartitioning" not in attached._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(attached) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_caller_resolver_one_call_per_cell(spark, sf_small):
     """A made-up resolver standing in for a geocoder; each cell is asked once."""
     from audience_engine.operators import geo as G
